@@ -17,6 +17,11 @@ SQL_DEPENDS: dict[str, list[str]] = {
     "first_returns": ["accepted_points"],
     "classification_breakdown": ["accepted_points"],
     "tile_point_density": ["accepted_points"],
+    "calibration_model_rows": ["load_weighings"],
+    "fit_biomass_coefficient": ["load_weighings", "calibration_model_rows"],
+    "calibration_residuals": ["fit_biomass_coefficient"],
+    "calibration_fit_quality": ["calibration_residuals"],
+    "calibration_by_site": ["load_weighings"],
 }
 
 
@@ -40,6 +45,8 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_text(dep)}\n)" for dep in deps)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 
