@@ -22,6 +22,19 @@ SQL_DEPENDS: dict[str, list[str]] = {
     "calibration_residuals": ["fit_biomass_coefficient"],
     "calibration_fit_quality": ["calibration_residuals"],
     "calibration_by_site": ["load_weighings"],
+    "canopy_mask": ["load_raster_cells"],
+    "canopy_cover": ["load_raster_cells"],
+    "dense_raster": ["load_raster_cells"],
+    "gaussian_smooth_raster": ["dense_raster"],
+    "raster_gradient": ["gaussian_smooth_raster"],
+    "smoothed_height_range": ["gaussian_smooth_raster"],
+    "crown_outline_cells": ["dense_raster"],
+    "zonal_crown_volume": ["crown_outline_cells"],
+    "crown_statistics": ["crown_outline_cells"],
+    "crowns_to_carbon": ["zonal_crown_volume"],
+    "survey_carbon_totals": ["crowns_to_carbon"],
+    "site_carbon_by_year": ["survey_carbon_totals"],
+    "plant_growth_between_surveys": ["zonal_crown_volume"],
 }
 
 
@@ -34,7 +47,8 @@ def _closure(name: str, seen: list[str]) -> list[str]:
     for dep in SQL_DEPENDS.get(name, []):
         if dep not in seen:
             _closure(dep, seen)
-            seen.append(dep)
+            if dep not in seen:
+                seen.append(dep)
     return seen
 
 

@@ -19,7 +19,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
