@@ -90,6 +90,8 @@ def biomass_from_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the raw model's beta and relative RMSE, to replace the fixed constants."""
-    report = calibration_report(spark, folder).filter(F.col("model") == "raw")
-    return report.select(F.col("beta").alias("coef"), F.col("rel_rmse").alias("rel_err"),
-                         F.lit(CARBON_FRACTION).alias("carbon"))
+    fits, _, quality = _quality(spark, folder)
+    raw = fits.filter(F.col("model") == "raw").select("model", "beta").join(
+        quality.select("model", "rel_rmse"), "model")
+    return raw.select(F.col("beta").alias("coef"), F.col("rel_rmse").alias("rel_err"),
+                      F.lit(CARBON_FRACTION).alias("carbon"))

@@ -14,6 +14,7 @@ ORACLE_JOBS = {
     "site_carbon_by_year": ("site_carbon_by_year", ["site_code", "year"]),
     "attach_marker_attributes": ("attach_marker_attributes", ["outline_id"]),
     "plant_growth_between_surveys": ("plant_growth_between_surveys", None),
+    "predict_crown_biomass_with_fit": ("predict_crown_biomass_with_fit", ["outline_id"]),
 }
 
 
