@@ -247,3 +247,146 @@ def points_in_union(points: DataFrame, key: list[str], polys: DataFrame, poly_id
     return (status.join(rescued, [*key, "survey_id"], "left")
             .withColumn("in_union", F.col("inside") | F.coalesce("rescued", F.lit(False)))
             .drop("rescued"))
+
+
+def cells_in_union(polys: DataFrame, grids: DataFrame, poly_id: str) -> DataFrame:
+    """(survey_id, r, c) of grid cells whose centre lies in the interior of the polygons' union.
+
+    Cells strictly inside some polygon come from the scan-line spans. Only cells whose centre
+    lies on some polygon's boundary (a set bounded by the polygons' perimeter in cells) take
+    the probe test of :func:`points_in_union`, which keeps those on an edge shared by two
+    adjacent polygons.
+    """
+    ids = [poly_id]
+    edges = exploded_edges(polys, ids, grids)
+    crossings = scanline_crossings(edges, ids)
+    spans = interior_spans(crossings, ids)
+    strictly = (spans.select("survey_id", "r", F.explode(F.sequence("c_lo", "c_hi")).alias("c"))
+                .join(boundary_marks(edges, ids).select("survey_id", "r", "c"),
+                      ["survey_id", "r", "c"], "left_anti"))
+    on_boundary = (boundary_marks(edges, ids).select("survey_id", "r", "c")
+                   .unionByName(crossing_marks(crossings, ids).select("survey_id", "r", "c"))
+                   .distinct()
+                   .join(grids.select("survey_id", *GRID_FIELDS), "survey_id")
+                   .select("survey_id", "r", "c", cell_centre_x("c").alias("x"),
+                           cell_centre_y("r").alias("y")))
+    rescued = (points_in_union(on_boundary, ["r", "c"], polys, poly_id)
+               .filter(F.col("in_union")).select("survey_id", "r", "c"))
+    return strictly.unionByName(rescued).distinct()
+
+
+# ---------------------------------------------------------------------------------------------
+# Polygon within a union of polygons
+
+
+def _cross(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    return ax * by - ay * bx
+
+
+def _strictly_inside(px: Column, py: Column, edges: Column) -> Column:
+    return _crossing_parity(px, py, edges) & ~F.exists(edges, lambda e: _on_segment(px, py, e))
+
+
+def union_boundary(extents: DataFrame) -> DataFrame:
+    """Edges of the union's boundary: every extent edge except those two polygons share.
+
+    Repeated deliveries of one outline count once. Returns survey_id, x1, y1, x2, y2.
+    """
+    distinct = extents.dropDuplicates(["survey_id", "rings"])
+    e = (distinct.select("survey_id", "extent_id", F.explode(edges_of("rings")).alias("e"))
+         .select("survey_id", "extent_id", *[F.col(f"e.{f}").alias(f) for f in EDGE_FIELDS])
+         .filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2"))))
+    a = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y"))
+    b = F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))
+    keyed = e.withColumn("lo", F.least(a, b)).withColumn("hi", F.greatest(a, b))
+    owners = keyed.groupBy("survey_id", "lo", "hi").agg(
+        F.count_distinct("extent_id").alias("owners"))
+    return (owners.filter(F.col("owners") == 1)
+            .select("survey_id", F.col("lo.x").alias("x1"), F.col("lo.y").alias("y1"),
+                    F.col("hi.x").alias("x2"), F.col("hi.y").alias("y2")))
+
+
+def _buckets(xmin: Column, xmax: Column, ymin: Column, ymax: Column, bucket_m: float) -> list[Column]:
+    bx = F.sequence(F.floor(xmin / bucket_m).cast("long"), F.floor(xmax / bucket_m).cast("long"))
+    by = F.sequence(F.floor(ymin / bucket_m).cast("long"), F.floor(ymax / bucket_m).cast("long"))
+    return [bx, by]
+
+
+def _split_midpoints(edges: Column) -> Column:
+    """Midpoints of the pieces of the current boundary edge (x1..y2 columns) cut by ``edges``."""
+    ax, ay, bx, by = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    dx, dy = bx - ax, by - ay
+
+    def hits(e: Column) -> Column:
+        ex, ey = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        cx, cy = e["x1"] - ax, e["y1"] - ay
+        denom = _cross(dx, dy, ex, ey)
+        t = _cross(cx, cy, ex, ey) / F.when(denom != 0, denom)
+        u = _cross(cx, cy, dx, dy) / F.when(denom != 0, denom)
+        proper = F.when((denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1), t)
+        dd = dx * dx + dy * dy
+        t_c = (cx * dx + cy * dy) / dd
+        t_d = ((e["x2"] - ax) * dx + (e["y2"] - ay) * dy) / dd
+        collinear = (denom == 0) & (_cross(cx, cy, dx, dy) == 0)
+        return F.when(collinear, F.array(t_c, t_d)).otherwise(F.array(proper))
+
+    ts = F.flatten(F.transform(edges, hits))
+    ts = F.array_sort(F.array_distinct(F.concat(
+        F.array(F.lit(0.0), F.lit(1.0)),
+        F.filter(ts, lambda t: t.isNotNull() & (t > 0) & (t < 1)))))
+    return F.transform(F.sequence(F.lit(0), F.size(ts) - 2), lambda k: F.struct(
+        (ax + dx * (ts[k] + ts[k + 1]) / 2).alias("x"), (ay + dy * (ts[k] + ts[k + 1]) / 2).alias("y")))
+
+
+def _inner_probe(edges: Column) -> Column:
+    """A point strictly inside the polygon: beside the midpoint of one of its edges."""
+    def probes(e: Column) -> Column:
+        ex, ey = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        length = F.sqrt(ex * ex + ey * ey)
+        mx, my = (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2
+        nx = -ey / F.when(length > 0, length) * PROBE_STEP_M
+        ny = ex / F.when(length > 0, length) * PROBE_STEP_M
+        return F.array(F.struct((mx + nx).alias("x"), (my + ny).alias("y")),
+                       F.struct((mx - nx).alias("x"), (my - ny).alias("y")))
+    cands = F.filter(F.flatten(F.transform(edges, probes)),
+                     lambda p: p["x"].isNotNull() & _strictly_inside(p["x"], p["y"], edges))
+    return cands[0]
+
+
+def polygons_within_union(polys: DataFrame, ids: list[str], extents: DataFrame,
+                          bucket_m: float = 10.0) -> DataFrame:
+    """(survey_id, ids) of polygons lying within the union of their survey's extents.
+
+    A polygon is within when no part of the union's boundary passes through its interior and
+    one point strictly inside it is inside the union; touching the boundary from inside is
+    allowed. Boundary edges and polygons meet through a join on coarse buckets of their
+    bounding boxes, so only polygons near the boundary do the edge tests. Surveys without
+    extents keep all their polygons.
+    """
+    prepared = polys.select("survey_id", *ids, edges_of("rings").alias("pe"), *bounding_box("rings"))
+    boundary = union_boundary(extents)
+    bbx, bby = _buckets(F.least("x1", "x2"), F.greatest("x1", "x2"), F.least("y1", "y2"),
+                        F.greatest("y1", "y2"), bucket_m)
+    b = (boundary.withColumn("bx", F.explode(bbx)).withColumn("by", F.explode(bby)))
+    pbx, pby = _buckets(F.col("xmin"), F.col("xmax"), F.col("ymin"), F.col("ymax"), bucket_m)
+    p = (prepared.select("survey_id", *ids, "xmin", "xmax", "ymin", "ymax", pbx.alias("bxs"), pby.alias("bys"))
+         .withColumn("bx", F.explode("bxs")).withColumn("by", F.explode("bys")).drop("bxs", "bys"))
+    overlap = ((F.greatest("x1", "x2") >= F.col("xmin")) & (F.least("x1", "x2") <= F.col("xmax"))
+               & (F.greatest("y1", "y2") >= F.col("ymin")) & (F.least("y1", "y2") <= F.col("ymax")))
+    cand = (p.join(b, ["survey_id", "bx", "by"]).filter(overlap)
+            .select("survey_id", *ids, "x1", "y1", "x2", "y2").distinct()
+            .join(prepared.select("survey_id", *ids, "pe"), ["survey_id", *ids]))
+    crossed = (cand.filter(F.exists(_split_midpoints(F.col("pe")),
+                                    lambda m: _strictly_inside(m["x"], m["y"], F.col("pe"))))
+               .select("survey_id", *ids).distinct())
+    probes = (prepared.join(crossed, ["survey_id", *ids], "left_anti")
+              .join(extents.select("survey_id").distinct(), "survey_id", "left_semi")
+              .select("survey_id", *ids, _inner_probe(F.col("pe")).alias("q")))
+    no_area = probes.filter(F.col("q").isNull()).select("survey_id", *ids)
+    probe_pts = (probes.filter(F.col("q").isNotNull())
+                 .select("survey_id", *ids, F.col("q.x").alias("x"), F.col("q.y").alias("y")))
+    inside = (points_in_union(probe_pts, ids, extents, "extent_id")
+              .filter(F.col("in_union")).select("survey_id", *ids))
+    free = polys.join(extents.select("survey_id").distinct(), "survey_id", "left_anti").select(
+        "survey_id", *ids)
+    return free.unionByName(inside).unionByName(no_area)
