@@ -35,6 +35,9 @@ SQL_DEPENDS: dict[str, list[str]] = {
     "survey_carbon_totals": ["crowns_to_carbon"],
     "site_carbon_by_year": ["survey_carbon_totals"],
     "plant_growth_between_surveys": ["zonal_crown_volume"],
+    "survey_grid": ["accepted_points"],
+    "terrain_model": ["accepted_points", "ground_points", "survey_grid"],
+    "surface_model": ["accepted_points", "first_returns", "survey_grid"],
     "predict_crown_biomass_with_fit": ["fit_biomass_coefficient", "calibration_fit_quality",
                                        "zonal_crown_volume"],
 }
