@@ -19,6 +19,8 @@ edge array.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,12 +230,13 @@ def points_in_union(points: DataFrame, key: list[str], polys: DataFrame, poly_id
     """Per point: ``in_union``, true when the point lies in the interior of the union.
 
     A point strictly inside one polygon is inside. A point on a polygon boundary is inside only
-    if the boundary is interior to the union (an edge shared by adjacent polygons): all eight
+    if the boundary is interior to the union (an edge shared by adjacent polygons): all twelve
     probe points a micrometre around it must be strictly inside some polygon.
     """
     status = point_polygon_status(points, key, polys, poly_id, bucket_m)
     edge_pts = status.filter(~F.col("inside") & F.col("on_edge"))
-    offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
+    # probe directions avoid the axes and diagonals, along which shared edges usually run
+    offsets = [(math.cos(a), math.sin(a)) for a in ((k + 0.37) * math.pi / 6 for k in range(12))]
     probes = edge_pts.select(*key, "survey_id", F.explode(F.array(*[
         F.struct((F.col("x") + dx * PROBE_STEP_M).alias("x"),
                  (F.col("y") + dy * PROBE_STEP_M).alias("y"), F.lit(i).alias("probe"))
