@@ -89,6 +89,9 @@ def _local_labels(connectivity: int):
 
 def _resolve(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(survey_id, local, comp): smallest label reachable from each node of the seam graph."""
+    edges = cut_lineage(edges)
+    if edges.limit(1).count() == 0:
+        return edges.select("survey_id", F.col("a").alias("local"), F.col("b").alias("comp"))
     both = (edges.select("survey_id", "a", "b")
             .unionByName(edges.select("survey_id", F.col("b").alias("a"), F.col("a").alias("b")))
             .distinct())

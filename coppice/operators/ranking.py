@@ -53,3 +53,25 @@ def global_rank(df: DataFrame, group: str, order: str, rank_col: str = "rank",
                   ["_rank_pid", group])
             .withColumn(rank_col, (F.col("_rank_offset") + F.col("_rank_local")).cast("long"))
             .drop("_rank_pid", "_rank_local", "_rank_offset"))
+
+
+def sequence_rank(df: DataFrame, group: str, order: str, rank_col: str = "rank",
+                  block: int = 1 << 16) -> DataFrame:
+    """1-based rank of a unique integer key ``order`` within each ``group``, JVM-side only.
+
+    Keys fall into blocks of ``block`` consecutive values, so a block holds at most ``block``
+    rows however large the group. Rows are numbered inside their block by a window over
+    (group, block); blocks are offset by the sizes of the blocks before them, from a small
+    table with one row per non-empty block.
+    """
+    b = F.floor(F.col(order) / block).cast("long")
+    keyed = df.withColumn("_rank_block", b)
+    sizes = keyed.groupBy(group, "_rank_block").agg(F.count(F.lit(1)).alias("_rank_size"))
+    before = Window.partitionBy(group).orderBy("_rank_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_rank_block",
+                           F.coalesce(F.sum("_rank_size").over(before), F.lit(0)).alias("_rank_offset"))
+    inside = Window.partitionBy(group, "_rank_block").orderBy(order)
+    return (keyed.withColumn("_rank_local", F.row_number().over(inside))
+            .join(offsets, [group, "_rank_block"])
+            .withColumn(rank_col, (F.col("_rank_offset") + F.col("_rank_local")).cast("long"))
+            .drop("_rank_block", "_rank_local", "_rank_offset"))

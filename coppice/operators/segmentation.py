@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.operators.ranking import global_rank
+from coppice.operators.ranking import sequence_rank
 from coppice.sources.rasters import cell_centre_x, cell_centre_y, mean_resolution
 
 # Defaults of the segmentation: snapping buffer, pair radius, canopy threshold and the
@@ -82,7 +82,7 @@ def snap_to_peaks(markers: DataFrame, grids: DataFrame, cells: DataFrame,
                          ["survey_id", "marker_seq"])
                .join(g, "survey_id")
                .withColumn("x", cell_centre_x("c")).withColumn("y", cell_centre_y("r")))
-    numbered = global_rank(snapped, "survey_id", "marker_seq", "tree_id")
+    numbered = sequence_rank(snapped, "survey_id", "marker_seq", "tree_id")
     return numbered.select("survey_id", "tree_id", "marker_seq", "r", "c", "x", "y", "height",
                            *attrs)
 

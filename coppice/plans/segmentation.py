@@ -58,23 +58,34 @@ class Segmentation:
                  extents: DataFrame, params: SegmentationParams = SegmentationParams()):
         self.grids = grids
         self.cells = cells.select("survey_id", "r", "c", "v")
-        self.markers = markers
-        self.extents = extents
+        self._markers_in = markers
+        self._extents_in = extents
         self.p = params
-        self._treetops = None
-        self._labels = None
+        self._saved: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        """Build a frame that several consumers read, and checkpoint it the first time."""
+        if name not in self._saved:
+            self._saved[name] = cut_lineage(build())
+        return self._saved[name]
 
     # -- seeds ------------------------------------------------------------------------------
+    @property
+    def markers(self) -> DataFrame:
+        return self._once("markers", lambda: self._markers_in)
+
+    @property
+    def extents(self) -> DataFrame:
+        return self._once("extents", lambda: self._extents_in)
+
     @property
     def kept_markers(self) -> DataFrame:
-        return markers_within(self.markers, self.extents)
+        return self._once("kept_markers", lambda: markers_within(self.markers, self.extents))
 
     @property
     def treetops(self) -> DataFrame:
-        if self._treetops is None:
-            self._treetops = cut_lineage(
-                S.snap_to_peaks(self.kept_markers, self.grids, self.cells, self.p.buffer_m))
-        return self._treetops
+        return self._once("treetops", lambda: S.snap_to_peaks(
+            self.kept_markers, self.grids, self.cells, self.p.buffer_m))
 
     @property
     def seeds(self) -> DataFrame:
@@ -123,28 +134,30 @@ class Segmentation:
 
     @property
     def labels(self) -> DataFrame:
-        if self._labels is None:
+        def build() -> DataFrame:
             mask_cost = (self.components.join(self.cost.select("survey_id", "r", "c", "cost"),
                                               ["survey_id", "r", "c"]))
-            self._labels = cut_lineage(compact_watershed(
-                mask_cost, self.seeds.select("survey_id", "r", "c", "tree_id"), self.p.compactness))
-        return self._labels
+            return compact_watershed(mask_cost, self.seeds.select("survey_id", "r", "c", "tree_id"),
+                                     self.p.compactness)
+        return self._once("labels", build)
 
     # -- crowns -----------------------------------------------------------------------------
     @property
     def pieces(self) -> DataFrame:
-        return K.clean_cells(self.labels, "tree_id", "first", self.p.min_piece_cells,
-                             self.p.max_hole_cells)
+        return self._once("pieces", lambda: K.clean_cells(
+            self.labels, "tree_id", "first", self.p.min_piece_cells, self.p.max_hole_cells))
 
     @property
     def polygons(self) -> DataFrame:
-        return K.polygonise(self.pieces, self.grids, "tree_id")
+        return self._once("polygons", lambda: K.polygonise(self.pieces, self.grids, "tree_id"))
 
     @property
     def polygons_in_extent(self) -> DataFrame:
-        polys = self.polygons
-        return polys.join(polygons_within_union(polys, ["tree_id"], self.extents),
-                          ["survey_id", "tree_id"], "left_semi")
+        def build() -> DataFrame:
+            polys = self.polygons
+            return polys.join(polygons_within_union(polys, ["tree_id"], self.extents),
+                              ["survey_id", "tree_id"], "left_semi")
+        return self._once("polygons_in_extent", build)
 
     @property
     def statistics(self) -> DataFrame:
