@@ -118,3 +118,13 @@ def test_extent_quarantine_and_projection(spark, odd):
     assert loaded.count() + quarantined.count() == raw.count()
     xs = loaded.select(F.explode(F.flatten("rings")).alias("p")).select("p.x").collect()
     assert all(x > 1000 for (x,) in xs)  # every vertex is in projected metres
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_markers_match_reference_sql(spark, which, request):
+    from coppice.plans import reference_sql
+    from oracle import assert_matches_sql
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(plans.load_plant_markers(spark, folder), folder,
+                       reference_sql("load_plant_markers"), ["survey_id", "marker_seq"],
+                       rel=1e-12, abs_=1e-6)
