@@ -6,6 +6,10 @@ unlabelled; a component with one seed is labelled by a join alone. Only componen
 several seeds run the sequential flood, grouped by component in an Arrow-batched pandas
 call, so the Python work is spread over many tasks and a group is one canopy patch.
 
+A closed canopy can form one very large component; above a cell limit such a component is
+flooded in blocks with a wide halo (see :func:`compact_watershed`), so no group grows with
+the survey.
+
 Flood order: seeds are queued by tree_id; the cell with the lowest (priority, insertion
 order) is taken next and labelled if it has no label yet; its unlabelled in-mask neighbours
 (8-connected, row-major order) are queued at their cost plus ``compactness`` times their
@@ -26,6 +30,9 @@ from pyspark.sql import types as T
 from coppice.operators.components import NEIGHBOURS_8
 
 COMPACTNESS = 0.0001
+MAX_COMPONENT_CELLS = 4_000_000  # above this a component is flooded in blocks with a halo
+BLOCK_CELLS = 1024
+HALO_CELLS = 128
 
 _LABEL_SCHEMA = T.StructType([T.StructField("survey_id", T.LongType()),
                               T.StructField("r", T.IntegerType()),
@@ -75,6 +82,8 @@ def _flood_group(compactness: float):
         labels = flood(pdf["r"].to_numpy(), pdf["c"].to_numpy(), pdf["cost"].to_numpy(),
                        seeds, compactness)
         keep = labels > 0
+        if "core" in pdf.columns:
+            keep &= pdf["core"].to_numpy(dtype=bool)
         return pd.DataFrame({"survey_id": pdf["survey_id"].to_numpy()[keep].astype("int64"),
                              "r": pdf["r"].to_numpy()[keep].astype("int32"),
                              "c": pdf["c"].to_numpy()[keep].astype("int32"),
@@ -82,22 +91,43 @@ def _flood_group(compactness: float):
     return run
 
 
-def compact_watershed(mask_cells: DataFrame, seeds: DataFrame,
-                      compactness: float = COMPACTNESS) -> DataFrame:
+def compact_watershed(mask_cells: DataFrame, seeds: DataFrame, compactness: float = COMPACTNESS,
+                      max_component_cells: int = MAX_COMPONENT_CELLS, block: int = BLOCK_CELLS,
+                      halo: int = HALO_CELLS) -> DataFrame:
     """(survey_id, r, c, tree_id) of every labelled mask cell.
 
     ``mask_cells`` holds survey_id, r, c, cost, comp_r, comp_c for the cells of the mask;
     ``seeds`` holds survey_id, r, c, tree_id (seeds off the mask are ignored).
+
+    A component with several seeds and more than ``max_component_cells`` cells (a closed
+    canopy) is not flooded as one group: it is cut into ``block`` x ``block`` cell blocks,
+    each flooded over its cells plus a ``halo`` of cells around it, keeping the labels of its
+    own cells. Crowns are far smaller than the halo, so this differs from the single flood
+    only where two floods meet near a block edge.
     """
     comp = ["survey_id", "comp_r", "comp_c"]
     seeded = mask_cells.join(seeds.select("survey_id", "r", "c", F.col("tree_id").alias("seed_id")),
                              ["survey_id", "r", "c"], "left")
-    per_comp = (seeded.filter(F.col("seed_id").isNotNull())
-                .groupBy(*comp).agg(F.count(F.lit(1)).alias("n_seeds"),
-                                    F.max("seed_id").alias("only_seed")))
+    per_comp = seeded.groupBy(*comp).agg(
+        F.count("seed_id").alias("n_seeds"), F.max("seed_id").alias("only_seed"),
+        F.count(F.lit(1)).alias("n_cells"))
     single = (mask_cells.join(per_comp.filter(F.col("n_seeds") == 1), comp)
               .select("survey_id", "r", "c", F.col("only_seed").alias("tree_id")))
-    multi = (seeded.join(per_comp.filter(F.col("n_seeds") > 1).select(*comp), comp, "left_semi")
+    several = per_comp.filter(F.col("n_seeds") > 1)
+    whole = (seeded.join(several.filter(F.col("n_cells") <= max_component_cells).select(*comp),
+                         comp, "left_semi")
              .select(*comp, "r", "c", "cost", "seed_id")
              .groupBy(*comp).applyInPandas(_flood_group(compactness), _LABEL_SCHEMA))
-    return single.unionByName(multi)
+    big = seeded.join(several.filter(F.col("n_cells") > max_component_cells).select(*comp),
+                      comp, "left_semi")
+    home_r = F.floor(F.col("r") / block).cast("int")
+    home_c = F.floor(F.col("c") / block).cast("int")
+    span_r = F.sequence(F.floor((F.col("r") - halo) / block).cast("int"),
+                        F.floor((F.col("r") + halo) / block).cast("int"))
+    span_c = F.sequence(F.floor((F.col("c") - halo) / block).cast("int"),
+                        F.floor((F.col("c") + halo) / block).cast("int"))
+    blocks = (big.withColumn("br", F.explode(span_r)).withColumn("bc", F.explode(span_c))
+              .withColumn("core", (F.col("br") == home_r) & (F.col("bc") == home_c))
+              .select(*comp, "br", "bc", "r", "c", "cost", "seed_id", "core")
+              .groupBy(*comp, "br", "bc").applyInPandas(_flood_group(compactness), _LABEL_SCHEMA))
+    return single.unionByName(whole).unionByName(blocks)

@@ -182,3 +182,18 @@ def test_polygon_round_trip(spark):
 def test_rings_keep_diagonal_contacts_apart():
     rings = K.trace_rings(np.array([0, 1]), np.array([0, 1]))
     assert len(rings) == 2 and all(len(ring) == 5 for ring in rings)
+
+
+def test_blocked_flood_of_a_large_component(spark):
+    # one comb-shaped component with two seeds far apart: the blocked flood must label every
+    # cell and agree with the single flood away from the block edges
+    cells = {(r, c) for r in range(40) for c in range(60) if r % 6 != 5 or c == 0}
+    rng = np.random.default_rng(12)
+    rows = [(1, r, c, float(rng.random()), 0, 0) for r, c in cells]
+    mask_df = spark.createDataFrame(rows, "survey_id long, r int, c int, cost double, comp_r int, comp_c int")
+    seed_df = spark.createDataFrame([(1, 2, 5, 1), (1, 37, 55, 2)], "survey_id long, r int, c int, tree_id long")
+    whole = {(x.r, x.c): x.tree_id for x in compact_watershed(mask_df, seed_df).collect()}
+    blocked = {(x.r, x.c): x.tree_id for x in compact_watershed(
+        mask_df, seed_df, max_component_cells=100, block=16, halo=64).collect()}
+    assert set(whole) == cells and set(blocked) == cells
+    assert blocked == whole
