@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coppice.operators.components import NEIGHBOURS_8
+from coppice.session import cut_lineage
 
 COMPACTNESS = 0.0001
 MAX_COMPONENT_CELLS = 4_000_000  # above this a component is flooded in blocks with a halo
@@ -106,12 +107,14 @@ def compact_watershed(mask_cells: DataFrame, seeds: DataFrame, compactness: floa
     only where two floods meet near a block edge.
     """
     comp = ["survey_id", "comp_r", "comp_c"]
-    seeded = mask_cells.join(seeds.select("survey_id", "r", "c", F.col("tree_id").alias("seed_id")),
-                             ["survey_id", "r", "c"], "left")
+    # read by three branches below, so it is materialised once
+    seeded = cut_lineage(mask_cells.join(
+        seeds.select("survey_id", "r", "c", F.col("tree_id").alias("seed_id")),
+        ["survey_id", "r", "c"], "left"))
     per_comp = seeded.groupBy(*comp).agg(
         F.count("seed_id").alias("n_seeds"), F.max("seed_id").alias("only_seed"),
         F.count(F.lit(1)).alias("n_cells"))
-    single = (mask_cells.join(per_comp.filter(F.col("n_seeds") == 1), comp)
+    single = (seeded.join(per_comp.filter(F.col("n_seeds") == 1), comp)
               .select("survey_id", "r", "c", F.col("only_seed").alias("tree_id")))
     several = per_comp.filter(F.col("n_seeds") > 1)
     whole = (seeded.join(several.filter(F.col("n_cells") <= max_component_cells).select(*comp),
