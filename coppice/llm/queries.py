@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from coppice.llm.bpe import decode_documents, encode_documents
 from coppice.llm.exact_dedup import exact_duplicates
 from coppice.llm.language_id import held_out_fold, identify_language, language_samples
+from coppice.llm.language_model import language_model_scores
 from coppice.llm.packing import pack_documents
 from coppice.llm.quality_rules import quality_rules
 
@@ -54,3 +55,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     samples = language_samples(docs.filter(~held_out_fold()))
     return identify_language(docs.select("doc_id", "text"), samples).select(
         "doc_id", held_out_fold().alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, learned from four fifths of them."""
+    docs = documents(spark, folder)
+    held_out = held_out_fold(fold=1)
+    return language_model_scores(docs, docs.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
