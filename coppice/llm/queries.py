@@ -12,6 +12,7 @@ from coppice.llm.exact_dedup import exact_duplicates
 from coppice.llm.language_id import held_out_fold, identify_language, language_samples
 from coppice.llm.language_model import language_model_scores
 from coppice.llm.packing import pack_documents
+from coppice.llm.quality_classifier import quality_scores
 from coppice.llm.quality_rules import quality_rules
 
 
@@ -63,3 +64,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = held_out_fold(fold=1)
     return language_model_scores(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out_fold())
+    return quality_scores(documents(spark, folder), labels).select(
+        "doc_id", held_out_fold().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
