@@ -14,6 +14,7 @@ from coppice.llm.language_model import language_model_scores
 from coppice.llm.packing import pack_documents
 from coppice.llm.quality_classifier import quality_scores
 from coppice.llm.quality_rules import quality_rules
+from coppice.llm.substring_dedup import remove_repeated_passages
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +73,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scores(documents(spark, folder), labels).select(
         "doc_id", held_out_fold().alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in a passage that occurs earlier, and what is left."""
+    return remove_repeated_passages(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
