@@ -15,6 +15,7 @@ from coppice.llm.packing import pack_documents
 from coppice.llm.quality_classifier import quality_scores
 from coppice.llm.quality_rules import quality_rules
 from coppice.llm.substring_dedup import remove_repeated_passages
+from coppice.llm.suffix_array import repeated_passages
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +80,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document stand in a passage that occurs earlier, and what is left."""
     return remove_repeated_passages(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def passages_found_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that stands in the corpus more than once."""
+    return repeated_passages(documents(spark, folder))
