@@ -11,6 +11,7 @@ from coppice.llm.bpe import decode_documents, encode_documents
 from coppice.llm.exact_dedup import exact_duplicates
 from coppice.llm.language_id import held_out_fold, identify_language, language_samples
 from coppice.llm.language_model import language_model_scores
+from coppice.llm.minhash import near_duplicates
 from coppice.llm.packing import pack_documents
 from coppice.llm.quality_classifier import quality_scores
 from coppice.llm.quality_rules import quality_rules
@@ -85,3 +86,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def passages_found_twice(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that stands in the corpus more than once."""
     return repeated_passages(documents(spark, folder))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of nearly equal texts that every document belongs to."""
+    return near_duplicates(documents(spark, folder))
