@@ -19,6 +19,8 @@ from coppice.llm.text import text_bytes
 
 #: Bytes parsed in one piece; a new phrase begins with every piece, for every language alike.
 PIECE = 512
+#: What a text is called that no language can be told of.
+UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 #: Upper case as lower case, everything in ASCII that is no letter as a space.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -149,7 +151,7 @@ def identify_language(docs: DataFrame, samples: tuple[tuple[str, bytes], ...],
                 batch = whole.slice(at, 2000)
                 texts = batch.column(text_col)
                 known = np.array([bool(x and _LETTER.search(x)) for x in texts.to_pylist()]) & bool(samples)
-                langs, score = np.full(len(batch), "und", dtype=object), np.zeros(len(batch))
+                langs, score = np.full(len(batch), UNKNOWN, dtype=object), np.zeros(len(batch))
                 if known.any():
                     cost = _phrases(*text_bytes(texts), classes, tables) * bits
                     best = cost.argmin(axis=1)

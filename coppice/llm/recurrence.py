@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from coppice.llm.text import Slice, slices, window_hashes
 
@@ -24,10 +24,11 @@ def blocks_for(docs: DataFrame, text_col: str, size: int = BLOCK_BYTES) -> int:
     return 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // size
 
 
-def with_block(docs: DataFrame, id_col: str, text_col: str, blocks: int) -> DataFrame:
-    """The id, the text and the block that all rows of an id belong to."""
+def with_block(docs: DataFrame, id_col: str, text_col: str, blocks: int, *more: Column) -> DataFrame:
+    """The id, the text and the block that all rows of an id belong to, and any other columns."""
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(blocks)).cast("int").alias("block"))
+                       F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(blocks)).cast("int").alias("block"),
+                       *more)
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:

@@ -12,7 +12,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from coppice.llm.recurrence import (blocks_for, by_shard, chosen_phrases, joined, recurring_phrases,
                                     with_block)
@@ -21,12 +21,12 @@ from coppice.llm.text import slices, window_hashes
 PHRASE = 6
 
 
-def _sorted_texts(docs: pa.Table) -> tuple[np.ndarray, list[str | None]]:
-    """Ids and texts of a block in the order that decides which occurrence is first."""
+def _in_order(docs: pa.Table) -> pa.Table:
+    """A block's documents in the order that decides which occurrence is first."""
     ids = pc.fill_null(docs.column("id"), -2**63)
-    docs = docs.set_column(docs.schema.get_field_index("id"), "id", ids).sort_by(
-        [("id", "ascending"), ("text", "ascending")])
-    return docs.column("id").to_numpy(), docs.column("text").to_pylist()
+    keys = pa.table([ids, docs.column("text")], ["id", "text"])
+    return docs.set_column(docs.schema.get_field_index("id"), "id", ids).take(
+        pc.sort_indices(keys, [("id", "ascending"), ("text", "ascending")]))
 
 
 def _occurrences(texts: list[bytes], phrases: list[bytes]) -> list[np.ndarray]:
@@ -40,8 +40,8 @@ def _occurrences(texts: list[bytes], phrases: list[bytes]) -> list[np.ndarray]:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 20) -> DataFrame:
-    """Each document's id, ``n_words``, ``n_removed`` and ``kept_text``.
+                             window: int = 20, keep_cols: list[str] | None = None) -> DataFrame:
+    """Each document's id, or its ``keep_cols``, with ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if a window of ``window`` words around it also starts earlier: in a document
     with a smaller id or further up in the same one. What stays is joined by single spaces.
@@ -59,7 +59,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         out = []
         if len(docs) and len(recurring):
             block = docs.column("block")[0].as_py()
-            ids, texts = _sorted_texts(docs)
+            docs = _in_order(docs)
+            ids, texts = docs.column("id").to_numpy(), docs.column("text").to_pylist()
             spaced = [b" " + b" ".join((x or "").encode().split()) + b" " for x in texts]
             wanted = np.unique(joined(recurring.column("phrases"), "<u8"))
             found: set[bytes] = set()
@@ -119,9 +120,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                          "rows": pa.array(split(rows), pa.binary()), "starts": pa.array(split(starts), pa.binary())})
 
     def remove(docs: pa.Table, repeats: pa.Table) -> pa.Table:
-        ids, texts = _sorted_texts(docs)
-        ids = pa.array(ids, mask=np.arange(len(ids)) < docs.column("id").null_count)
-        words = [(x or "").encode().split() for x in texts]
+        docs = _in_order(docs)
+        words = [(x or "").encode().split() for x in docs.column("text").to_pylist()]
         counts = np.fromiter(map(len, words), np.int64, len(words))
         first = np.cumsum(counts) - counts
         change = np.zeros(int(counts.sum()) + 1, dtype=np.int64)
@@ -134,13 +134,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             mask = gone[a:a + n]
             removed.append(int(mask.sum()))
             kept.append(b" ".join([w for w, g in zip(own, mask.tolist()) if not g] if removed[-1] else own))
-        return pa.table([ids, pa.array(counts), pa.array(removed, pa.int64()),
+        return pa.table([docs.column("given"), pa.array(counts), pa.array(removed, pa.int64()),
                          pa.array([x.decode() for x in kept], pa.string())],
-                        ["id", "n_words", "n_removed", "kept_text"])
+                        ["given", "n_words", "n_removed", "kept_text"])
 
     repeats = (blocked.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(locate, schema)
                .groupBy("shard", "passed").applyInArrow(compare, "block int, rows binary, starts binary"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return (blocked.groupBy("block").cogroup(repeats.groupBy("block"))
-            .applyInArrow(remove, "id long, n_words long, n_removed long, kept_text string")
-            .selectExpr(f"cast(id as {id_type}) as `{id_col}`", "n_words", "n_removed", "kept_text"))
+    given = F.struct(*[F.col(f"`{c}`") for c in (keep_cols or [id_col])]).alias("given")
+    whole = with_block(docs, id_col, text_col, blocks, given)
+    return (whole.groupBy("block").cogroup(repeats.groupBy("block"))
+            .applyInArrow(remove, f"given {whole.schema['given'].dataType.simpleString()}, "
+                                  "n_words long, n_removed long, kept_text string")
+            .select("given.*", "n_words", "n_removed", "kept_text"))
