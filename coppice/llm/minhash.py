@@ -213,7 +213,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("k", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
               .withColumn("i", F.least("part", "k")).withColumn("j", F.greatest("part", "k"))
               .join(signed, "id").join(sets, "id"))
-    more = links_between(spread.select("band", "i", "j", "part", "id", "label", "bands", "sketch", "shingles"), threshold)
+    more = cut_lineage(links_between(spread.select(
+        "band", "i", "j", "part", "id", "label", "bands", "sketch", "shingles"), threshold))
 
     classes = components(links.union(more))
     named = members.join(classes, F.col("first") == F.col("node"), "left").select(
