@@ -173,7 +173,7 @@ def links_between(labelled: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     threshold: float = 0.8) -> DataFrame:
-    """Each document's id, ``class_id``, ``class_size`` and ``kept``.
+    """Each document's id, ``class_id`` and ``kept``.
 
     Texts are linked if the weighted Jaccard similarity of their five-word shingles reaches the
     threshold; a class is everything that links connect, named by its smallest id, which is the
@@ -217,8 +217,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "band", "i", "j", "part", "id", "label", "bands", "sketch", "shingles"), threshold))
 
     classes = components(links.union(more))
-    named = members.join(classes, F.col("first") == F.col("node"), "left").select(
-        "id", F.coalesce("component", "first").alias("class_id"))
-    sizes = named.groupBy("class_id").agg(F.count("id").alias("class_size"))
-    return named.join(sizes, "class_id").select(
-        F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"))
+    return members.join(classes, F.col("first") == F.col("node"), "left").select(
+        F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")
+    ).withColumn("kept", F.col(id_col) == F.col("class_id"))
