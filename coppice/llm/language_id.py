@@ -58,7 +58,7 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return edges
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _parsers(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Byte classes, and per language a table: next state, negative where a phrase ends."""
     folded = [_FOLD[np.frombuffer(s, np.uint8)].tobytes() for _, s in samples]
@@ -113,16 +113,18 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
                      sample_docs: int = 60) -> tuple[tuple[str, bytes], ...]:
     """A bounded text sample of every language, spread over about ``sample_docs`` documents.
 
-    Rows are picked by a hash of their id, at a rate set from the language's row count, so no
-    task or sort ever holds one language; each gives at most its share of ``sample_bytes``.
+    Rows are picked by a hash of their id, at a rate set from the language's row count, so texts
+    are neither sorted nor shuffled; each gives at most its share of ``sample_bytes``.
     """
     labelled = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sizes = labelled.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = labelled.groupBy(lang_col).count().collect()  # one row per language
+    if not sizes:
+        return ()
+    size = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col(lang_col)]
     share = 2 * sample_bytes // sample_docs
     place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = (labelled.join(sizes, F.col(lang_col) == F.col("_lang"))
-              .filter(place * F.col("_n") < 2 * sample_docs)
-              .select("_lang", place.alias("_place"), F.substring(text_col, 1, share).alias("_text")))
+    picked = labelled.filter(place * size < 2 * sample_docs).select(
+        F.col(lang_col).alias("_lang"), place.alias("_place"), F.substring(text_col, 1, share).alias("_text"))
     texts: dict[str, list[str]] = {}
     for row in sorted(picked.collect(), key=lambda r: (r["_lang"], r["_place"], r["_text"])):
         texts.setdefault(row["_lang"], []).append(row["_text"])
