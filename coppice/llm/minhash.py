@@ -84,7 +84,7 @@ def band_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1), 1 << 22):
+            for part in slices(batch.column(1), 1 << 20):
                 some = part.counts > 0
                 kept = signatures(*shingles(part), len(part.rows))[some]
                 bands = np.zeros((len(kept), BANDS), np.uint64)
