@@ -42,66 +42,45 @@ def shapiro_score(i: int, n: int) -> float:
     return normal_quantile((i - 0.375) / (n + 0.25))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+#: Degrees of freedom up to which the finite sum for Student's t is used.
+EXACT_DOF = 1000
+
+
+def student_t_central(angle: float, dof: int) -> float:
+    """P(|T| < t) for whole degrees of freedom, with t = sqrt(dof) * tan(angle).
+
+    The density is a power of the cosine in ``angle``; integrating it by parts leaves a finite
+    sum in which each term follows from the one before.
+    """
+    odd = dof % 2
+    term, total = (math.cos(angle) if odd else 1.0), 0.0
+    for power in range(2 + odd, dof + 1, 2):
+        total += term
+        term *= math.cos(angle) ** 2 * (power - 1) / power
+    total *= math.sin(angle)
+    return 2.0 / math.pi * (angle + total) if odd else total
 
 
-def student_t_quantile(p: float, dof: float) -> float:
+def student_t_quantile(p: float, dof: int) -> float:
     """Quantile of Student's t with ``dof`` degrees of freedom, for 0.5 < p < 1.
 
-    Solves I_x(dof/2, 1/2) = 2 (1 - p) for x by bisection, then t = sqrt(dof (1 - x) / x).
+    Bisection on the exact distribution; beyond ``EXACT_DOF`` the expansion around the normal
+    quantile in powers of 1 / dof, whose next term is below 1e-12.
     """
     if not 0.5 < p < 1.0:
         raise ValueError("p must lie in (0.5, 1)")
-    target = 2.0 * (1.0 - p)
-    lo, hi = 0.0, 1.0
-    for _ in range(200):
+    if dof > EXACT_DOF:
+        z = normal_quantile(p)
+        return (z + (z**3 + z) / (4 * dof) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * dof**2)
+                + (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / (384 * dof**3))
+    lo, hi = 0.0, math.pi / 2
+    for _ in range(60):
         mid = 0.5 * (lo + hi)
-        if regularized_beta(mid, dof / 2.0, 0.5) < target:
+        if student_t_central(mid, dof) < 2.0 * p - 1.0:
             lo = mid
         else:
             hi = mid
-        if hi - lo < 1e-17:
-            break
-    x = 0.5 * (lo + hi)
-    return math.sqrt(dof * (1.0 - x) / x)
+    return math.sqrt(dof) * math.tan(0.5 * (lo + hi))
 
 
 def shapiro_coefficients(n: int, summ2: float, m1: float, m2: float) -> tuple[float, float, float]:

@@ -67,7 +67,7 @@ def fit_quality(res: DataFrame, by: list[str]) -> DataFrame:
 
 @F.pandas_udf(T.DoubleType())
 def _t975(dof: pd.Series) -> pd.Series:
-    return dof.map(lambda d: stats.student_t_quantile(0.975, float(d)))
+    return dof.map(lambda d: stats.student_t_quantile(0.975, int(d)))
 
 
 def prediction_halfwidth(quality: DataFrame, by: list[str]) -> DataFrame:

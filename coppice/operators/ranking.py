@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coppice.session import cut_lineage
+
 
 def global_rank(df: DataFrame, group: str, order: str, rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
@@ -44,7 +46,8 @@ def global_rank(df: DataFrame, group: str, order: str, rank_col: str = "rank",
                 seen[k] = seen.get(k, 0) + int(cnt)
             yield pdf.assign(_rank_pid=pid, _rank_local=start + local + 1)
 
-    numbered = ordered.mapInPandas(number, schema)
+    # Saved once: planned twice, its range bounds could be sampled differently each time.
+    numbered = cut_lineage(ordered.mapInPandas(number, schema))
     sizes = numbered.groupBy("_rank_pid", group).agg(F.max("_rank_local").alias("_rank_size"))
     before = Window.partitionBy(group).orderBy("_rank_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_rank_offset", F.coalesce(F.sum("_rank_size").over(before), F.lit(0)))

@@ -119,9 +119,10 @@ def survey_carbon_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_carbon_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Carbon per site and calendar year of flight."""
+    """Carbon per site and calendar year of flight, in UTC."""
     totals = survey_carbon_totals(spark, folder)
-    return (totals.groupBy("site_code", F.year("flown_at").alias("year"))
+    utc = F.to_utc_timestamp("flown_at", F.current_timezone())
+    return (totals.groupBy("site_code", F.year(utc).alias("year"))
             .agg(F.count(F.lit(1)).alias("n_surveys"), F.sum("n_crowns").alias("n_crowns"),
                  F.sum("c_kg").alias("c_kg"), F.sum("c_kg_lo").alias("c_kg_lo"),
                  F.sum("c_kg_up").alias("c_kg_up")))

@@ -18,8 +18,11 @@ def load_weighings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The models' rows, and one fit per model, with n = 0 where no weighing is complete."""
     rows = C.model_rows(load_weighings(spark, folder))
-    return rows, C.fit_through_origin(rows, BY_MODEL)
+    models = spark.createDataFrame([(m,) for m in C.MODELS], "model string")
+    fits = models.join(C.fit_through_origin(rows, BY_MODEL), BY_MODEL, "left")
+    return rows, fits.withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
 def fit_biomass_coefficient(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +68,8 @@ def calibration_report(spark: SparkSession, folder: str) -> DataFrame:
     halfwidth = C.prediction_halfwidth(quality, BY_MODEL).select("model", "halfwidth")
     normality = C.residual_normality(res.filter(F.col("model").isin("raw", "log")))
     return (fits.select("model", "n", "beta")
-            .join(quality.select("model", "r2", "rmse", "rel_rmse"), "model")
-            .join(halfwidth, "model")
+            .join(quality.select("model", "r2", "rmse", "rel_rmse"), "model", "left")
+            .join(halfwidth, "model", "left")
             .join(normality.select("model", "w", "p_value"), "model", "left")
             .select("model", "n", "beta", "r2", "rmse", "rel_rmse", "halfwidth", "w", "p_value"))
 
@@ -92,6 +95,6 @@ def fitted_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the raw model's beta and relative RMSE, to replace the fixed constants."""
     fits, _, quality = _quality(spark, folder)
     raw = fits.filter(F.col("model") == "raw").select("model", "beta").join(
-        quality.select("model", "rel_rmse"), "model")
+        quality.select("model", "rel_rmse"), "model", "left")
     return raw.select(F.col("beta").alias("coef"), F.col("rel_rmse").alias("rel_err"),
                       F.lit(CARBON_FRACTION).alias("carbon"))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from coppice.functions import stats
 from coppice.operators import calibration as C
+from coppice.operators.ranking import global_rank
 from coppice.plans import calibration as plans, reference_sql
+from coppice.plans.allometry import predict_crown_biomass_with_fit
 from oracle import assert_matches_sql
 
 ORACLE_JOBS = {
@@ -50,7 +52,36 @@ def test_t_quantiles():
     assert stats.student_t_quantile(0.975, 1) == pytest.approx(12.706205, abs=1e-5)
     assert stats.student_t_quantile(0.975, 3) == pytest.approx(3.182446, abs=1e-6)
     assert stats.student_t_quantile(0.975, 30) == pytest.approx(2.042272, abs=1e-6)
-    assert stats.student_t_quantile(0.975, 1e7) == pytest.approx(1.959964, abs=1e-5)
+    assert stats.student_t_quantile(0.975, 2) == pytest.approx(4.302653, abs=1e-6)
+    assert stats.student_t_quantile(0.975, 5) == pytest.approx(2.570582, abs=1e-6)
+    assert stats.student_t_quantile(0.975, 10**7) == pytest.approx(1.959964, abs=1e-6)
+    below, above = (stats.student_t_quantile(0.975, stats.EXACT_DOF + k) for k in (0, 1))
+    assert 0 < below - above < 3e-6
+
+
+def test_every_model_and_crown_stays_without_complete_weighings(spark, sf0001, scratch_dir):
+    names = ["plant_weighings", "crown_outlines", "raster_grids", "raster_cells"]
+    for name in names:
+        df = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "plant_weighings":
+            df = df.withColumn("biomass_kg", F.lit(None).cast("double"))
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    fits = {r.model: (r.beta, r.n) for r in plans.fit_biomass_coefficient(spark, scratch_dir).collect()}
+    assert fits == dict.fromkeys(("raw", "log", "pooled"), (None, 0))
+    assert plans.calibration_report(spark, scratch_dir).count() == 3
+    crowns = predict_crown_biomass_with_fit(spark, scratch_dir)
+    assert crowns.count() == spark.read.parquet(f"{sf0001}/crown_outlines.parquet").count()
+    assert crowns.filter("agb_kg is not null").count() == 0
+
+
+def test_ranks_are_distinct_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(50_000).select(F.lit("a").alias("g"), (F.col("id") % 1000 / 7).alias("x"))
+        got = global_rank(df, "g", "x").agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (50_000, 1, 50_000)
 
 
 def sequential_shapiro(values):
