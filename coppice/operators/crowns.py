@@ -21,10 +21,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coppice.operators.components import label_cells, pack
+from coppice.operators.components import label_cells
 from coppice.sources.tables import RINGS
 
 MIN_PIECE_CELLS = 8
@@ -183,7 +182,3 @@ def polygonise(cells: DataFrame, grids: DataFrame, id_col: str) -> DataFrame:
     g = grids.select("survey_id", "x_origin", "y_origin", "pixel_width", "pixel_height")
     return (cells.select(id_col, "survey_id", "r", "c").join(g, "survey_id")
             .groupBy("survey_id", id_col).applyInPandas(_polygon_kernel(id_col), schema))
-
-
-def crown_key(r, c):
-    return pack(r, c)

@@ -12,7 +12,6 @@ size ``res``.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -237,7 +236,3 @@ def cost_surface(smooth_grad: DataFrame, penalties: DataFrame, ranges: DataFrame
             + F.lit(gradient_weight) * F.col("grad"))
     return joined.select("survey_id", "r", "c", "v_smooth", "grad", penalty.alias("penalty"),
                          cost.alias("cost"))
-
-
-def pair_radius_cells(res: float, radius_m: float = PAIR_RADIUS_M) -> int:
-    return int(math.ceil(radius_m / res))

@@ -67,7 +67,3 @@ def reference_sql(name: str) -> str:
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
-
-
-def has_reference_sql(name: str) -> bool:
-    return (_HERE / f"{name}.sql").exists()

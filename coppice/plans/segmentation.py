@@ -6,7 +6,7 @@ Order of the stage, every survey at once:
 2. one seed per treetop cell; seed pairs within 20 m that see no canopy gap between them;
 3. each seed's nearest connected neighbour sets a crown-radius scale and a penalty window;
 4. the flooding cost combines the smoothed height, that penalty and the height gradient;
-5. the canopy mask is split into 8-connected components, and the compact watershed floods
+5. the canopy mask inside the extent is split into 8-connected components, and the compact watershed floods
    each component from its seeds;
 6. each crown drops its specks, fills its small holes, keeps its first piece and is traced
    into a polygon; crowns not wholly inside the extent are dropped;
@@ -29,7 +29,7 @@ from coppice.operators import segmentation as S
 from coppice.operators.components import connected_components
 from coppice.operators.geometry import polygons_within_union
 from coppice.operators.watershed import COMPACTNESS, compact_watershed
-from coppice.plans.features import markers_within
+from coppice.plans.features import crop_cells, markers_within
 from coppice.session import cut_lineage
 from coppice.sources import features
 from coppice.sources.rasters import read_cells, read_grids
@@ -107,8 +107,8 @@ class Segmentation:
     # -- cost surface -----------------------------------------------------------------------
     @property
     def smooth(self) -> DataFrame:
-        sm = R.gaussian_smooth(self.cells, self.grids, self.p.surface_smooth_sigma)
-        return R.gradient_magnitude(sm)
+        return self._once("smooth", lambda: R.gradient_magnitude(
+            R.gaussian_smooth(self.cells, self.grids, self.p.surface_smooth_sigma)))
 
     @property
     def ranges(self) -> DataFrame:
@@ -126,7 +126,8 @@ class Segmentation:
     # -- flood ------------------------------------------------------------------------------
     @property
     def mask(self) -> DataFrame:
-        return R.canopy_mask(self.cells, self.p.min_height)
+        """Canopy inside the survey's extent, so that no crown floods past it."""
+        return R.canopy_mask(crop_cells(self.cells, self.grids, self.extents), self.p.min_height)
 
     @property
     def components(self) -> DataFrame:
@@ -241,7 +242,8 @@ def flooding_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def canopy_components(spark: SparkSession, folder: str) -> DataFrame:
     """8-connected canopy patches, named by their first cell, with their size."""
-    return _segmentation(spark, folder).components
+    cells = read_cells(spark, folder).select("survey_id", "r", "c", "v")
+    return connected_components(R.canopy_mask(cells, S.MIN_HEIGHT).select("survey_id", "r", "c"))
 
 
 def compact_watershed_labels(spark: SparkSession, folder: str) -> DataFrame:

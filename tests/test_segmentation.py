@@ -10,6 +10,7 @@ from coppice.operators import segmentation as S
 from coppice.operators.components import connected_components
 from coppice.operators.geometry import rasterise
 from coppice.operators.watershed import compact_watershed, flood
+from coppice.plans.segmentation import Segmentation
 
 GRID = ("survey_id long, x_origin double, y_origin double, pixel_width double, "
         "pixel_height double, n_rows int, n_cols int")
@@ -197,3 +198,19 @@ def test_blocked_flood_of_a_large_component(spark):
         mask_df, seed_df, max_component_cells=100, block=16, halo=64).collect()}
     assert set(whole) == cells and set(blocked) == cells
     assert blocked == whole
+
+
+def test_a_crown_at_the_edge_of_the_extent_keeps_its_inner_part(spark):
+    """Canopy runs on past the extent's edge at x = 6; the plant's crown ends there."""
+    grids = spark.createDataFrame([(1, 0.0, 12.0, 1.0, -1.0, 12, 12)], GRID)
+    cells = spark.createDataFrame(
+        [(1, r, c, 3.0 if (r, c) != (5, 4) else 4.0) for r in range(12) for c in range(12)], CELLS)
+    markers = spark.createDataFrame(
+        [(1, 1, "A", 4.5, 6.5)], "survey_id long, marker_seq int, plant_code string, x double, y double")
+    ring = [(0.0, 0.0), (0.0, 12.0), (6.0, 12.0), (6.0, 0.0), (0.0, 0.0)]
+    extents = spark.createDataFrame([(7, 1, [ring])], (
+        "extent_id long, survey_id long, rings array<array<struct<x: double, y: double>>>"))
+    seg = Segmentation(grids, cells, markers, extents)
+    assert {(x.r, x.c) for x in seg.labels.collect()} == {(r, c) for r in range(12) for c in range(6)}
+    crown = seg.crowns.collect()
+    assert [(x.tree_id, x.area_m2, x.max_h) for x in crown] == [(1, 72.0, 4.0)]
