@@ -4,8 +4,8 @@ Cells are cut into square tiles. Each tile labels its own cells in one Arrow-bat
 call (a tile is bounded by its size, whatever the size of the survey). Labels that touch
 across a tile seam are then merged on a graph whose nodes are only the seam-touching local
 labels, by repeated minimum-label propagation in Spark; each round's result is checkpointed
-in the session's checkpoint folder, so a lost executor never replays the whole loop. The
-number of rounds is bounded by how many tiles one component spans.
+in the session's checkpoint folder, so a lost executor never replays the whole loop. Labels
+also jump to their own label's label, so they cross many tiles in a few rounds.
 
 A component is named by its first cell in raster order (smallest r, then c), packed into one
 long ``r << 32 | c`` so the minimum of the packed keys is that first cell.
@@ -87,7 +87,7 @@ def _local_labels(connectivity: int):
     return run
 
 
-def _resolve(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _resolve(edges: DataFrame) -> DataFrame:
     """(survey_id, local, comp): smallest label reachable from each node of the seam graph."""
     edges = cut_lineage(edges)
     if edges.limit(1).count() == 0:
@@ -98,7 +98,7 @@ def _resolve(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     both = cut_lineage(both)
     labels = cut_lineage(both.groupBy("survey_id", "a").agg(
         F.least(F.col("a"), F.min("b")).alias("comp")).withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
+    while True:
         pushed = (both.join(labels.withColumnRenamed("node", "a"), ["survey_id", "a"])
                   .groupBy("survey_id", "b").agg(F.min("comp").alias("cand"))
                   .withColumnRenamed("b", "node"))
@@ -109,8 +109,9 @@ def _resolve(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         updated = cut_lineage(updated)
         if updated.filter("changed").limit(1).count() == 0:
             return updated.select("survey_id", F.col("node").alias("local"), "comp")
-        labels = updated.drop("changed")
-    raise RuntimeError("component labels did not converge")
+        up = updated.select("survey_id", F.col("node").alias("comp"), F.col("comp").alias("up"))
+        labels = cut_lineage(updated.drop("changed").join(up, ["survey_id", "comp"])
+                             .select("survey_id", "node", F.col("up").alias("comp")))
 
 
 def connected_components(cells: DataFrame, connectivity: int = 8,

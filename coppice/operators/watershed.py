@@ -1,136 +1,200 @@
-"""Seeded compact watershed over the canopy mask, one canopy component at a time.
-
-The flood can never leave the mask, so each 8-connected mask component floods on its own
-and the result equals a flood of the whole raster. Components without a seed stay
-unlabelled; a component with one seed is labelled by a join alone. Only components with
-several seeds run the sequential flood, grouped by component in an Arrow-batched pandas
-call, so the Python work is spread over many tasks and a group is one canopy patch.
-
-A closed canopy can form one very large component; above a cell limit such a component is
-flooded in blocks with a wide halo (see :func:`compact_watershed`), so no group grows with
-the survey.
-
-Flood order: seeds are queued by tree_id; the cell with the lowest (priority, insertion
-order) is taken next and labelled if it has no label yet; its unlabelled in-mask neighbours
-(8-connected, row-major order) are queued at their cost plus ``compactness`` times their
-distance in cells to the seed that reached them.
+"""Seeded compact watershed over the canopy mask: one exact method at every size.
+
+Every mask cell has a level, its cost plus ``compactness`` times its distance in cells to the
+nearest seed (from ``reach`` cells on, the distance counts as ``reach``). The step between two
+touching cells costs the higher of their levels; equal steps are ordered by their cells. Each
+cell belongs to the seed it is joined to in the cheapest spanning forest over these steps that
+has one tree per seed. That is the watershed: a cell goes to the seed reached over the lowest
+pass. The forest is unique, so neither tiles nor the order of the work can change a label.
+
+The forest grows by Boruvka's rule: a fragment without a seed always joins over its cheapest
+outgoing step. Square tiles with a ring of one cell apply the rule as far as they can see;
+only fragments that leave their tile go on to the joins in Spark, whose number grows with the
+logarithm of the fragments.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from coppice.operators.components import NEIGHBOURS_8
+from coppice.operators.components import pack
 from coppice.session import cut_lineage
 
 COMPACTNESS = 0.0001
-MAX_COMPONENT_CELLS = 4_000_000  # above this a component is flooded in blocks with a halo
-BLOCK_CELLS = 1024
-HALO_CELLS = 128
-
-_LABEL_SCHEMA = T.StructType([T.StructField("survey_id", T.LongType()),
-                              T.StructField("r", T.IntegerType()),
-                              T.StructField("c", T.IntegerType()),
-                              T.StructField("tree_id", T.LongType())])
-
-
-def flood(rs: np.ndarray, cs: np.ndarray, cost: np.ndarray, seed_ids: np.ndarray,
-          compactness: float = COMPACTNESS) -> np.ndarray:
-    """Labels (0 = unreached) of one component's cells; ``seed_ids`` is 0 for non-seeds."""
-    n = len(rs)
-    rs = np.asarray(rs, dtype=np.int64)
-    cs = np.asarray(cs, dtype=np.int64)
-    r0, c0 = int(rs.min()), int(cs.min())
-    h, w = int(rs.max()) - r0 + 3, int(cs.max()) - c0 + 3
-    where = np.full((h, w), -1, dtype=np.int64)
-    where[rs - r0 + 1, cs - c0 + 1] = np.arange(n)
-    label = np.zeros(n, dtype=np.int64)
-    heap: list = []
-    order = 0
-    seeds = [(int(t), i) for i, t in enumerate(seed_ids) if t]
-    for tree_id, i in sorted(seeds):
-        label[i] = tree_id
-        heapq.heappush(heap, (float(cost[i]), order, i, i))
-        order += 1
-    lr, lc = rs - r0 + 1, cs - c0 + 1
-    while heap:
-        _, _, i, src = heapq.heappop(heap)
-        if label[i] and i != src:
-            continue
-        label[i] = label[src]
-        ri, ci = lr[i], lc[i]
-        for dr, dc in NEIGHBOURS_8:
-            j = where[ri + dr, ci + dc]
-            if j < 0 or label[j]:
-                continue
-            order += 1
-            prio = float(cost[j]) + compactness * math.hypot(float(lr[j] - lr[src]),
-                                                             float(lc[j] - lc[src]))
-            heapq.heappush(heap, (prio, order, int(j), src))
-    return label
-
-
-def _flood_group(compactness: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        seeds = pdf["seed_id"].fillna(0).astype("int64").to_numpy()
-        labels = flood(pdf["r"].to_numpy(), pdf["c"].to_numpy(), pdf["cost"].to_numpy(),
-                       seeds, compactness)
-        keep = labels > 0
-        if "core" in pdf.columns:
-            keep &= pdf["core"].to_numpy(dtype=bool)
-        return pd.DataFrame({"survey_id": pdf["survey_id"].to_numpy()[keep].astype("int64"),
-                             "r": pdf["r"].to_numpy()[keep].astype("int32"),
-                             "c": pdf["c"].to_numpy()[keep].astype("int32"),
-                             "tree_id": labels[keep]})
+TILE_CELLS = 256
+REACH_CELLS = 64  # beyond any crown radius
+
+_TILE_SCHEMA = ("survey_id long, r int, c int, frag long, tree_id long, "
+                "to_r int, to_c int, w double, lo long, hi long")
+
+
+def levels(where: np.ndarray, cost: np.ndarray, seed_r: np.ndarray, seed_c: np.ndarray,
+           compactness: float, reach: int) -> np.ndarray:
+    """Levels over a dense window; ``where`` is -1 off the mask, seeds may lie outside."""
+    h, w = where.shape
+    near = np.full((h, w), reach * reach, dtype=np.int64)
+    for r, c in zip(seed_r.tolist(), seed_c.tolist()):
+        top, left = max(r - reach, 0), max(c - reach, 0)
+        part = near[top:max(r + reach + 1, 0), left:max(c + reach + 1, 0)]
+        rows = np.arange(top, top + part.shape[0]) - r
+        cols = np.arange(left, left + part.shape[1]) - c
+        np.minimum(part, rows[:, None] ** 2 + cols ** 2, out=part)
+    out = np.full((h, w), np.inf)
+    on = where >= 0
+    out[on] = cost[where[on]] + compactness * np.sqrt(near[on])
+    return out
+
+
+def steps(where: np.ndarray, level: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Steps between touching cells (a, b, weight), cheapest first; ``keys`` order equal ones."""
+    h, w = where.shape
+    parts = []
+    for dr, dc in ((0, 1), (1, -1), (1, 0), (1, 1)):
+        here = np.s_[:h - dr, max(0, -dc):w - max(0, dc)]
+        there = np.s_[dr:, max(0, dc):w + min(0, dc)]
+        on = (where[here] >= 0) & (where[there] >= 0)
+        parts.append((where[here][on], where[there][on], np.maximum(level[here], level[there])[on]))
+    a, b, weight = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((np.maximum(keys[a], keys[b]), np.minimum(keys[a], keys[b]), weight))
+    return a[order], b[order], weight[order]
+
+
+def join_fragments(a: np.ndarray, b: np.ndarray, weight: np.ndarray, tree: np.ndarray,
+                   core: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fragment of every cell, and the steps still open to fragments without a seed.
+
+    Cells that are not ``core`` belong to other tiles: fragments stop in front of them.
+    """
+    n = len(tree)
+    node, fixed = np.arange(n), ~core | (tree > 0)
+    while True:
+        fa, fb = node[a], node[b]
+        live = (fa != fb) & ~(fixed[fa] & fixed[fb])
+        a, b, weight, fa, fb = a[live], b[live], weight[live], fa[live], fb[live]
+        first, place = np.full(n, len(a)), np.arange(len(a))
+        np.minimum.at(first, fa, place)
+        np.minimum.at(first, fb, place)
+        mover = np.flatnonzero(~fixed & (first < len(a)))
+        to = fa[first[mover]] + fb[first[mover]] - mover
+        mover, to = mover[core[to]], to[core[to]]
+        if not len(mover):
+            return node, a, b, weight
+        parent = np.arange(n)
+        parent[mover] = to
+        pair = mover[(parent[to] == mover) & (mover < to)]
+        parent[pair] = pair
+        while not np.array_equal(parent, parent[parent]):
+            parent = parent[parent]
+        node = parent[node]
+
+
+def _tile(compactness: float, tile: int, reach: int):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        survey, r0, c0 = key[0], key[1] * tile - 1, key[2] * tile - 1
+        seeds = pdf[pdf["is_seed"]]
+        cells = pdf[~pdf["is_seed"]]
+        rs, cs = cells["r"].to_numpy(np.int64), cells["c"].to_numpy(np.int64)
+        where = np.full((tile + 2, tile + 2), -1, dtype=np.int64)
+        where[rs - r0, cs - c0] = np.arange(len(cells))
+        level = levels(where, cells["cost"].to_numpy(np.float64), seeds["r"].to_numpy(np.int64) - r0,
+                       seeds["c"].to_numpy(np.int64) - c0, compactness, reach)
+        keys, tree = pack(rs, cs), cells["tree_id"].fillna(0).to_numpy(np.int64)
+        core = (rs // tile == key[1]) & (cs // tile == key[2])
+        node, a, b, weight = join_fragments(*steps(where, level, keys), tree, core)
+        labelled = pd.DataFrame({"r": rs, "c": cs, "frag": keys[node], "tree_id": tree[node]})[core]
+        # every open step, seen from each side that has no seed; the cheapest to each neighbour
+        side, other = np.concatenate([a, b]), np.concatenate([b, a])
+        leaving = pd.DataFrame({
+            "frag": node[side], "next": node[other], "to_r": rs[other], "to_c": cs[other],
+            "w": np.tile(weight, 2), "lo": np.minimum(keys[side], keys[other]),
+            "hi": np.maximum(keys[side], keys[other])})[core[side] & (tree[node[side]] == 0)]
+        leaving = leaving.sort_values(["w", "lo", "hi"]).drop_duplicates(["frag", "next"])
+        leaving["frag"] = keys[leaving["frag"].to_numpy()]
+        out = pd.concat([labelled, leaving.drop(columns="next")], ignore_index=True)
+        out["survey_id"] = survey
+        whole = {c: "Int64" for c in ("r", "c", "frag", "tree_id", "to_r", "to_c", "lo", "hi")}
+        return out.astype(whole)[[part.split()[0] for part in _TILE_SCHEMA.split(", ")]]
     return run
 
 
+def _around(cells: DataFrame, margin: int, tile: int) -> DataFrame:
+    """Cells repeated for every tile that lies within ``margin`` cells of them."""
+    for axis, name in (("r", "tr"), ("c", "tc")):
+        low, high = (F.floor((F.col(axis) + F.lit(k)) / tile).cast("int") for k in (-margin, margin))
+        cells = cells.withColumn(name, F.explode(F.sequence(low, high)))
+    return cells
+
+
+def _follow(first: DataFrame) -> DataFrame:
+    """Every fragment's last stop (``to``, ``tree_id``) along the steps its fragments take."""
+    while True:
+        up = first.select("survey_id", F.col("frag").alias("to"), F.col("to").alias("up"),
+                          F.col("tree_id").alias("up_tree"))
+        first = cut_lineage(first.join(up, ["survey_id", "to"], "left").select(
+            "survey_id", "frag", F.coalesce("up", "to").alias("to"),
+            F.coalesce("tree_id", "up_tree").alias("tree_id"),
+            (F.coalesce("up", "to") != F.col("to")).alias("moved")))
+        if first.filter("moved").isEmpty():
+            return first.drop("moved")
+
+
+def _across_tiles(edges: DataFrame) -> DataFrame:
+    """(survey_id, frag, tree_id) of fragments that had no seed in their tile; null: none at all.
+
+    ``edges`` holds the open steps of each such fragment: w, lo, hi, the fragment ``to`` behind
+    the step and its ``tree_id`` where it has a seed.
+    """
+    edges = cut_lineage(edges)
+    home = edges.select("survey_id", "frag", F.col("frag").alias("node"),
+                        F.lit(None).cast("long").alias("tree_id")).distinct()
+    while not edges.isEmpty():
+        first = (edges.groupBy("survey_id", "frag")
+                 .agg(F.min(F.struct("w", "lo", "hi", "to", "tree_id")).alias("e"))
+                 .select("survey_id", "frag", "e.to", "e.tree_id"))
+        back = first.select("survey_id", F.col("to").alias("frag"), F.col("frag").alias("to"),
+                            F.lit(True).alias("mutual"))
+        first = _follow(first.join(back, ["survey_id", "frag", "to"], "left").select(
+            "survey_id", "frag", F.when(F.col("mutual") & (F.col("frag") < F.col("to")), F.col("frag"))
+            .otherwise(F.col("to")).alias("to"), "tree_id"))
+        stop = first.select("survey_id", F.col("frag").alias("node"), F.col("to").alias("next"),
+                            F.col("tree_id").alias("next_tree"))
+        home = cut_lineage(home.join(stop, ["survey_id", "node"], "left").select(
+            "survey_id", "frag", F.coalesce("next", "node").alias("node"),
+            F.coalesce("tree_id", "next_tree").alias("tree_id")))
+        edges = cut_lineage(
+            edges.join(stop.filter("next_tree is null").withColumnRenamed("node", "frag").drop("next_tree"),
+                       ["survey_id", "frag"])
+            .select("survey_id", F.col("next").alias("frag"), "w", "lo", "hi", F.col("to").alias("node"), "tree_id")
+            .join(stop, ["survey_id", "node"], "left")
+            .select("survey_id", "frag", "w", "lo", "hi", F.coalesce("next", "node").alias("to"),
+                    F.coalesce("tree_id", "next_tree").alias("tree_id"))
+            .filter("frag != to"))
+    return home.select("survey_id", "frag", "tree_id")
+
+
 def compact_watershed(mask_cells: DataFrame, seeds: DataFrame, compactness: float = COMPACTNESS,
-                      max_component_cells: int = MAX_COMPONENT_CELLS, block: int = BLOCK_CELLS,
-                      halo: int = HALO_CELLS) -> DataFrame:
-    """(survey_id, r, c, tree_id) of every labelled mask cell.
-
-    ``mask_cells`` holds survey_id, r, c, cost, comp_r, comp_c for the cells of the mask;
-    ``seeds`` holds survey_id, r, c, tree_id (seeds off the mask are ignored).
-
-    A component with several seeds and more than ``max_component_cells`` cells (a closed
-    canopy) is not flooded as one group: it is cut into ``block`` x ``block`` cell blocks,
-    each flooded over its cells plus a ``halo`` of cells around it, keeping the labels of its
-    own cells. Crowns are far smaller than the halo, so this differs from the single flood
-    only where two floods meet near a block edge.
+                      tile: int = TILE_CELLS, reach: int = REACH_CELLS) -> DataFrame:
+    """(survey_id, r, c, tree_id) of every mask cell that a seed can reach over the mask.
+
+    ``mask_cells`` holds survey_id, r, c and cost of the mask's cells; ``seeds`` holds survey_id,
+    r, c and a positive tree_id, at most one per cell (seeds off the mask are ignored). Cells
+    touch at edges and corners. The result does not depend on ``tile``.
     """
-    comp = ["survey_id", "comp_r", "comp_c"]
-    # read by three branches below, so it is materialised once
-    seeded = cut_lineage(mask_cells.join(
-        seeds.select("survey_id", "r", "c", F.col("tree_id").alias("seed_id")),
-        ["survey_id", "r", "c"], "left"))
-    per_comp = seeded.groupBy(*comp).agg(
-        F.count("seed_id").alias("n_seeds"), F.max("seed_id").alias("only_seed"),
-        F.count(F.lit(1)).alias("n_cells"))
-    single = (seeded.join(per_comp.filter(F.col("n_seeds") == 1), comp)
-              .select("survey_id", "r", "c", F.col("only_seed").alias("tree_id")))
-    several = per_comp.filter(F.col("n_seeds") > 1)
-    whole = (seeded.join(several.filter(F.col("n_cells") <= max_component_cells).select(*comp),
-                         comp, "left_semi")
-             .select(*comp, "r", "c", "cost", "seed_id")
-             .groupBy(*comp).applyInPandas(_flood_group(compactness), _LABEL_SCHEMA))
-    big = seeded.join(several.filter(F.col("n_cells") > max_component_cells).select(*comp),
-                      comp, "left_semi")
-    home_r = F.floor(F.col("r") / block).cast("int")
-    home_c = F.floor(F.col("c") / block).cast("int")
-    span_r = F.sequence(F.floor((F.col("r") - halo) / block).cast("int"),
-                        F.floor((F.col("r") + halo) / block).cast("int"))
-    span_c = F.sequence(F.floor((F.col("c") - halo) / block).cast("int"),
-                        F.floor((F.col("c") + halo) / block).cast("int"))
-    blocks = (big.withColumn("br", F.explode(span_r)).withColumn("bc", F.explode(span_c))
-              .withColumn("core", (F.col("br") == home_r) & (F.col("bc") == home_c))
-              .select(*comp, "br", "bc", "r", "c", "cost", "seed_id", "core")
-              .groupBy(*comp, "br", "bc").applyInPandas(_flood_group(compactness), _LABEL_SCHEMA))
-    return single.unionByName(whole).unionByName(blocks)
+    cells = cut_lineage(mask_cells.select("survey_id", "r", "c", "cost").join(
+        seeds.select("survey_id", "r", "c", "tree_id"), ["survey_id", "r", "c"], "left"))
+    near = (_around(cells, 1, tile).withColumn("is_seed", F.lit(False)).unionByName(
+        _around(cells.filter("tree_id is not null"), reach + 1, tile).withColumn("is_seed", F.lit(True))))
+    found = cut_lineage(near.groupBy("survey_id", "tr", "tc").applyInPandas(
+        _tile(compactness, tile, reach), _TILE_SCHEMA))
+    labelled = found.filter("r is not null").select("survey_id", "r", "c", "frag", "tree_id")
+    behind = labelled.select("survey_id", F.col("r").alias("to_r"), F.col("c").alias("to_c"),
+                             F.col("frag").alias("to"), F.expr("nullif(tree_id, 0)").alias("tree_id"))
+    crossing = _across_tiles(found.filter("r is null").drop("r", "c", "tree_id").join(
+        behind, ["survey_id", "to_r", "to_c"]).drop("to_r", "to_c"))
+    late = (labelled.filter("tree_id = 0").drop("tree_id")
+            .join(crossing.filter("tree_id is not null"), ["survey_id", "frag"]))
+    return (labelled.filter("tree_id > 0").unionByName(late)
+            .select("survey_id", "r", "c", "tree_id"))

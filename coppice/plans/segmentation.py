@@ -6,8 +6,7 @@ Order of the stage, every survey at once:
 2. one seed per treetop cell; seed pairs within 20 m that see no canopy gap between them;
 3. each seed's nearest connected neighbour sets a crown-radius scale and a penalty window;
 4. the flooding cost combines the smoothed height, that penalty and the height gradient;
-5. the canopy mask inside the extent is split into 8-connected components, and the compact watershed floods
-   each component from its seeds;
+5. the compact watershed floods the canopy mask inside the extent from the seeds;
 6. each crown drops its specks, fills its small holes, keeps its first piece and is traced
    into a polygon; crowns not wholly inside the extent are dropped;
 7. statistics come from the raw labels on the raw raster, attributes from the markers.
@@ -129,15 +128,11 @@ class Segmentation:
         """Canopy inside the survey's extent, so that no crown floods past it."""
         return R.canopy_mask(crop_cells(self.cells, self.grids, self.extents), self.p.min_height)
 
-    @property
-    def components(self) -> DataFrame:
-        return connected_components(self.mask.select("survey_id", "r", "c"))
-
     @property
     def labels(self) -> DataFrame:
         def build() -> DataFrame:
-            mask_cost = (self.components.join(self.cost.select("survey_id", "r", "c", "cost"),
-                                              ["survey_id", "r", "c"]))
+            mask_cost = self.mask.select("survey_id", "r", "c").join(
+                self.cost.select("survey_id", "r", "c", "cost"), ["survey_id", "r", "c"])
             return compact_watershed(mask_cost, self.seeds.select("survey_id", "r", "c", "tree_id"),
                                      self.p.compactness)
         return self._once("labels", build)

@@ -9,7 +9,7 @@ from coppice.operators import crowns as K
 from coppice.operators import segmentation as S
 from coppice.operators.components import connected_components
 from coppice.operators.geometry import rasterise
-from coppice.operators.watershed import compact_watershed, flood
+from coppice.operators.watershed import compact_watershed
 from coppice.plans.segmentation import Segmentation
 
 GRID = ("survey_id long, x_origin double, y_origin double, pixel_width double, "
@@ -108,29 +108,61 @@ def test_pairs_match_all_pairs(spark):
     assert got == want
 
 
-def test_watershed_labels_exactly_the_seeded_components(spark):
-    rng = np.random.default_rng(6)
-    mask = rng.random((25, 25)) < 0.6
-    cells = {(int(r), int(c)) for r, c in zip(*np.nonzero(mask))}
-    comps = _bfs_components(cells, 8)
-    seeds = [(1, r, c, i + 1) for i, (r, c) in enumerate(sorted(cells)[::37])]
-    rows = [(1, r, c, float(rng.random()), comps[(r, c)][0][0], comps[(r, c)][0][1]) for r, c in cells]
-    mask_df = spark.createDataFrame(rows, "survey_id long, r int, c int, cost double, comp_r int, comp_c int")
-    seed_df = spark.createDataFrame(seeds, "survey_id long, r int, c int, tree_id long")
-    got = {(x.r, x.c): x.tree_id for x in compact_watershed(mask_df, seed_df).collect()}
-    seeded = {comps[(r, c)][0] for _, r, c, _ in seeds}
-    assert set(got) == {cell for cell in cells if comps[cell][0] in seeded}
-    for _, r, c, t in seeds:
-        assert got[(r, c)] == t
-
-
-def test_flood_prefers_the_cheaper_seed():
-    rs = np.array([0, 0, 0, 0, 0])
-    cs = np.array([0, 1, 2, 3, 4])
-    cost = np.array([0.0, 0.1, 5.0, 0.1, 0.0])
-    labels = flood(rs, cs, cost, np.array([1, 0, 0, 0, 2]))
-    assert labels[:2].tolist() == [1, 1] and labels[3:].tolist() == [2, 2]
-    assert labels[2] in (1, 2)
+def _forest_labels(cost: dict, seeds: dict, compactness: float, reach: int) -> dict:
+    """Kruskal's forest over the whole raster: joins that would link two seeds are left out."""
+    level = {(r, c): v + compactness * min([reach] + [math.hypot(r - i, c - j) for i, j in seeds])
+             for (r, c), v in cost.items()}
+    steps = sorted((max(level[a], level[b]), a, b) for a in cost for i, j in ((0, 1), (1, -1), (1, 0), (1, 1))
+                   if (b := (a[0] + i, a[1] + j)) in cost)
+    group = {cell: {cell} for cell in cost}
+    tree = {cell: seeds.get(cell) for cell in cost}
+    for _, a, b in steps:
+        if group[a] is not group[b] and not (tree[a] and tree[b]):
+            label = tree[a] or tree[b]
+            group[a] |= group[b]
+            for cell in group[a]:
+                group[cell] = group[a]
+                tree[cell] = label
+    return {cell: t for cell, t in tree.items() if t}
+
+
+def _watershed(spark, cost: dict, seeds: dict, **params) -> dict:
+    cells = spark.createDataFrame([(1, r, c, v) for (r, c), v in cost.items()], "survey_id long, r int, c int, cost double")
+    tops = spark.createDataFrame([(1, r, c, t) for (r, c), t in seeds.items()], "survey_id long, r int, c int, tree_id long")
+    rows = compact_watershed(cells, tops, **params).collect()
+    got = {(x.r, x.c): x.tree_id for x in rows}
+    assert len(got) == len(rows)
+    return got
+
+
+@pytest.mark.parametrize("seed, decimals, compactness", [(6, 9, 0.0001), (7, 1, 0.0001), (8, 0, 0.3)])
+def test_watershed_is_the_same_forest_at_every_tile_size(spark, seed, decimals, compactness):
+    """Rounded costs make many ties; some components have no seed and stay without a label."""
+    rng = np.random.default_rng(seed)
+    cost = {(int(r), int(c)): round(float(rng.random()), decimals)
+            for r, c in zip(*np.nonzero(rng.random((25, 31)) < 0.6))}
+    seeds = {cell: i + 1 for i, cell in enumerate(sorted(cost)[::37])}
+    want = _forest_labels(cost, seeds, compactness, 6)
+    comps = _bfs_components(set(cost), 8)
+    assert set(want) == {cell for cell in cost if comps[cell][0] in {comps[s][0] for s in seeds}}
+    for tile in (4, 9, 256):
+        assert _watershed(spark, cost, seeds, compactness=compactness, tile=tile, reach=6) == want
+
+
+def test_watershed_prefers_the_cheaper_seed(spark):
+    cost = {(0, c): v for c, v in enumerate([0.0, 0.1, 5.0, 0.1, 0.0])}
+    got = _watershed(spark, cost, {(0, 0): 1, (0, 4): 2, (3, 3): 3})
+    assert [got[0, c] for c in (0, 1, 3, 4)] == [1, 1, 2, 2] and got[0, 2] in (1, 2)
+
+
+def test_watershed_of_a_long_component_across_many_tiles(spark):
+    """A comb with two seeds far apart: most of its tiles hold no seed."""
+    rng = np.random.default_rng(12)
+    cost = {(r, c): float(rng.random()) for r in range(40) for c in range(60) if r % 6 != 5 or c == 0}
+    seeds = {(2, 5): 1, (37, 55): 2}
+    got = _watershed(spark, cost, seeds, tile=8)
+    assert set(got) == set(cost)
+    assert got == _forest_labels(cost, seeds, 0.0001, 64)
 
 
 def _brute_clean(cells: set, min_size: int, max_hole: int):
@@ -185,21 +217,6 @@ def test_rings_keep_diagonal_contacts_apart():
     assert len(rings) == 2 and all(len(ring) == 5 for ring in rings)
 
 
-def test_blocked_flood_of_a_large_component(spark):
-    # one comb-shaped component with two seeds far apart: the blocked flood must label every
-    # cell and agree with the single flood away from the block edges
-    cells = {(r, c) for r in range(40) for c in range(60) if r % 6 != 5 or c == 0}
-    rng = np.random.default_rng(12)
-    rows = [(1, r, c, float(rng.random()), 0, 0) for r, c in cells]
-    mask_df = spark.createDataFrame(rows, "survey_id long, r int, c int, cost double, comp_r int, comp_c int")
-    seed_df = spark.createDataFrame([(1, 2, 5, 1), (1, 37, 55, 2)], "survey_id long, r int, c int, tree_id long")
-    whole = {(x.r, x.c): x.tree_id for x in compact_watershed(mask_df, seed_df).collect()}
-    blocked = {(x.r, x.c): x.tree_id for x in compact_watershed(
-        mask_df, seed_df, max_component_cells=100, block=16, halo=64).collect()}
-    assert set(whole) == cells and set(blocked) == cells
-    assert blocked == whole
-
-
 def test_a_crown_at_the_edge_of_the_extent_keeps_its_inner_part(spark):
     """Canopy runs on past the extent's edge at x = 6; the plant's crown ends there."""
     grids = spark.createDataFrame([(1, 0.0, 12.0, 1.0, -1.0, 12, 12)], GRID)
