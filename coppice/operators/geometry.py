@@ -290,35 +290,35 @@ def _strictly_inside(px: Column, py: Column, edges: Column) -> Column:
     return _crossing_parity(px, py, edges) & ~F.exists(edges, lambda e: _on_segment(px, py, e))
 
 
-def union_boundary(extents: DataFrame) -> DataFrame:
-    """Edges of the union's boundary: every extent edge except those two polygons share.
+def edge_buckets(bucket_m: float) -> Column:
+    """The square buckets that an edge (columns x1..y2) passes through, as array<struct<bx, by>>."""
+    x1, y1, x2, y2 = (F.col(name) for name in EDGE_FIELDS)
+    left, right = F.least(x1, x2), F.greatest(x1, x2)
+    slope = (y2 - y1) / F.when(x1 != x2, x2 - x1)
 
-    Repeated deliveries of one outline count once. Returns survey_id, x1, y1, x2, y2.
-    """
-    distinct = extents.dropDuplicates(["survey_id", "rings"])
-    e = (distinct.select("survey_id", "extent_id", F.explode(edges_of("rings")).alias("e"))
-         .select("survey_id", "extent_id", *[F.col(f"e.{f}").alias(f) for f in EDGE_FIELDS])
-         .filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2"))))
-    a = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y"))
-    b = F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))
-    keyed = e.withColumn("lo", F.least(a, b)).withColumn("hi", F.greatest(a, b))
-    owners = keyed.groupBy("survey_id", "lo", "hi").agg(
-        F.count_distinct("extent_id").alias("owners"))
-    return (owners.filter(F.col("owners") == 1)
-            .select("survey_id", F.col("lo.x").alias("x1"), F.col("lo.y").alias("y1"),
-                    F.col("hi.x").alias("x2"), F.col("hi.y").alias("y2")))
+    def bucket(value: Column) -> Column:
+        return F.floor(value / bucket_m).cast("long")
 
+    def strip(bx: Column) -> Column:
+        start = y1 + (F.greatest(left, bx * bucket_m) - x1) * slope
+        stop = y1 + (F.least(right, (bx + 1) * bucket_m) - x1) * slope
+        low = F.coalesce(F.least(start, stop), F.least(y1, y2)) - PROBE_STEP_M
+        high = F.coalesce(F.greatest(start, stop), F.greatest(y1, y2)) + PROBE_STEP_M
+        return F.transform(F.sequence(bucket(low), bucket(high)),
+                           lambda by: F.struct(bx.alias("bx"), by.alias("by")))
 
-def _buckets(xmin: Column, xmax: Column, ymin: Column, ymax: Column, bucket_m: float) -> list[Column]:
-    bx = F.sequence(F.floor(xmin / bucket_m).cast("long"), F.floor(xmax / bucket_m).cast("long"))
-    by = F.sequence(F.floor(ymin / bucket_m).cast("long"), F.floor(ymax / bucket_m).cast("long"))
-    return [bx, by]
+    return F.flatten(F.transform(F.sequence(bucket(left), bucket(right)), strip))
 
 
-def _split_midpoints(edges: Column) -> Column:
-    """Midpoints of the pieces of the current boundary edge (x1..y2 columns) cut by ``edges``."""
-    ax, ay, bx, by = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+def _pieces(edges: Column) -> Column:
+    """The current edge (columns x1..y2) cut where ``edges`` cross, touch or run along it."""
+    ax, ay, bx, by = (F.col(name) for name in EDGE_FIELDS)
     dx, dy = bx - ax, by - ay
+    dd = dx * dx + dy * dy
+
+    def end(x: Column, y: Column) -> Column:
+        near = F.abs(_cross(x - ax, y - ay, dx, dy)) <= PROBE_STEP_M * F.sqrt(dd)
+        return F.when(near, ((x - ax) * dx + (y - ay) * dy) / dd)
 
     def hits(e: Column) -> Column:
         ex, ey = e["x2"] - e["x1"], e["y2"] - e["y1"]
@@ -326,19 +326,49 @@ def _split_midpoints(edges: Column) -> Column:
         denom = _cross(dx, dy, ex, ey)
         t = _cross(cx, cy, ex, ey) / F.when(denom != 0, denom)
         u = _cross(cx, cy, dx, dy) / F.when(denom != 0, denom)
-        proper = F.when((denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1), t)
-        dd = dx * dx + dy * dy
-        t_c = (cx * dx + cy * dy) / dd
-        t_d = ((e["x2"] - ax) * dx + (e["y2"] - ay) * dy) / dd
-        collinear = (denom == 0) & (_cross(cx, cy, dx, dy) == 0)
-        return F.when(collinear, F.array(t_c, t_d)).otherwise(F.array(proper))
-
-    ts = F.flatten(F.transform(edges, hits))
+        return F.array(F.when((u >= 0) & (u <= 1), t), end(e["x1"], e["y1"]), end(e["x2"], e["y2"]))
+
     ts = F.array_sort(F.array_distinct(F.concat(
         F.array(F.lit(0.0), F.lit(1.0)),
-        F.filter(ts, lambda t: t.isNotNull() & (t > 0) & (t < 1)))))
+        F.filter(F.flatten(F.transform(edges, hits)), lambda t: t.isNotNull() & (t > 0) & (t < 1)))))
     return F.transform(F.sequence(F.lit(0), F.size(ts) - 2), lambda k: F.struct(
-        (ax + dx * (ts[k] + ts[k + 1]) / 2).alias("x"), (ay + dy * (ts[k] + ts[k + 1]) / 2).alias("y")))
+        (ax + dx * ts[k]).alias("x1"), (ay + dy * ts[k]).alias("y1"),
+        (ax + dx * ts[k + 1]).alias("x2"), (ay + dy * ts[k + 1]).alias("y2")))
+
+
+def union_boundary(extents: DataFrame, bucket_m: float = 10.0) -> DataFrame:
+    """Edges of the union's boundary: survey_id, x1, y1, x2, y2.
+
+    Extent edges are cut where they meet each other; a piece counts when the union lies on one
+    side of it only. Overlapping, nested, adjacent and repeated extents are thus one area.
+    """
+    a = F.struct(F.col("e.x1").alias("x"), F.col("e.y1").alias("y"))
+    b = F.struct(F.col("e.x2").alias("x"), F.col("e.y2").alias("y"))
+    edges = (extents.select("survey_id", F.explode(edges_of("rings")).alias("e"))
+             .select("survey_id", F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
+             .filter("lo != hi").distinct()
+             .select("survey_id", F.col("lo.x").alias("x1"), F.col("lo.y").alias("y1"),
+                     F.col("hi.x").alias("x2"), F.col("hi.y").alias("y2")))
+    spread = edges.select("*", F.inline(edge_buckets(bucket_m)))
+    others = spread.select("survey_id", "bx", "by", F.struct(*EDGE_FIELDS).alias("other"))
+    length = F.sqrt(F.pow(F.col("x2") - F.col("x1"), 2) + F.pow(F.col("y2") - F.col("y1"), 2))
+    pieces = (spread.join(others, ["survey_id", "bx", "by"])
+              .groupBy("survey_id", *EDGE_FIELDS).agg(F.collect_set("other").alias("others"))
+              .select("survey_id", F.inline(_pieces(F.col("others")))).distinct()
+              .filter(length > 10 * PROBE_STEP_M))
+    sides = (pieces.withColumn("side", F.explode(F.array(F.lit(-1), F.lit(1))))
+             .withColumn("step", F.col("side") * PROBE_STEP_M / length)
+             .withColumn("x", (F.col("x1") + F.col("x2")) / 2 - (F.col("y2") - F.col("y1")) * F.col("step"))
+             .withColumn("y", (F.col("y1") + F.col("y2")) / 2 + (F.col("x2") - F.col("x1")) * F.col("step")))
+    return (points_in_union(sides, [*EDGE_FIELDS, "side"], extents, "extent_id")
+            .groupBy("survey_id", *EDGE_FIELDS).agg(F.every("in_union").alias("within"))
+            .filter(~F.col("within")).drop("within"))
+
+
+def _buckets(xmin: Column, xmax: Column, ymin: Column, ymax: Column, bucket_m: float) -> list[Column]:
+    bx = F.sequence(F.floor(xmin / bucket_m).cast("long"), F.floor(xmax / bucket_m).cast("long"))
+    by = F.sequence(F.floor(ymin / bucket_m).cast("long"), F.floor(ymax / bucket_m).cast("long"))
+    return [bx, by]
 
 
 def _inner_probe(edges: Column) -> Column:
@@ -362,15 +392,12 @@ def polygons_within_union(polys: DataFrame, ids: list[str], extents: DataFrame,
 
     A polygon is within when no part of the union's boundary passes through its interior and
     one point strictly inside it is inside the union; touching the boundary from inside is
-    allowed. Boundary edges and polygons meet through a join on coarse buckets of their
-    bounding boxes, so only polygons near the boundary do the edge tests. Surveys without
+    allowed. Boundary edges and polygons meet through a join on the coarse buckets they pass
+    through, so only polygons near the boundary do the edge tests. Surveys without
     extents keep all their polygons.
     """
     prepared = polys.select("survey_id", *ids, edges_of("rings").alias("pe"), *bounding_box("rings"))
-    boundary = union_boundary(extents)
-    bbx, bby = _buckets(F.least("x1", "x2"), F.greatest("x1", "x2"), F.least("y1", "y2"),
-                        F.greatest("y1", "y2"), bucket_m)
-    b = (boundary.withColumn("bx", F.explode(bbx)).withColumn("by", F.explode(bby)))
+    b = union_boundary(extents, bucket_m).select("*", F.inline(edge_buckets(bucket_m)))
     pbx, pby = _buckets(F.col("xmin"), F.col("xmax"), F.col("ymin"), F.col("ymax"), bucket_m)
     p = (prepared.select("survey_id", *ids, "xmin", "xmax", "ymin", "ymax", pbx.alias("bxs"), pby.alias("bys"))
          .withColumn("bx", F.explode("bxs")).withColumn("by", F.explode("bys")).drop("bxs", "bys"))
@@ -379,8 +406,8 @@ def polygons_within_union(polys: DataFrame, ids: list[str], extents: DataFrame,
     cand = (p.join(b, ["survey_id", "bx", "by"]).filter(overlap)
             .select("survey_id", *ids, "x1", "y1", "x2", "y2").distinct()
             .join(prepared.select("survey_id", *ids, "pe"), ["survey_id", *ids]))
-    crossed = (cand.filter(F.exists(_split_midpoints(F.col("pe")),
-                                    lambda m: _strictly_inside(m["x"], m["y"], F.col("pe"))))
+    crossed = (cand.filter(F.exists(_pieces(F.col("pe")), lambda e: _strictly_inside(
+                   (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2, F.col("pe"))))
                .select("survey_id", *ids).distinct())
     probes = (prepared.join(crossed, ["survey_id", *ids], "left_anti")
               .join(extents.select("survey_id").distinct(), "survey_id", "left_semi")

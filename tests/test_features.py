@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.functions.projection import utm_forward
-from coppice.operators.geometry import cells_in_union, points_in_union, polygons_within_union
+from coppice.operators.geometry import cells_in_union, edge_buckets, points_in_union, polygons_within_union
 from coppice.plans import features as plans
 
 RINGS = "array<array<struct<x:double,y:double>>>"
@@ -52,6 +52,40 @@ def test_cells_in_union_match_point_tests(spark, extents):
         assert got == want
 
 
+def _box(x1, y1, x2, y2, start=0):
+    corners = [(x1, y1), (x2, y1), (x2, y2), (x1, y2)]
+    corners = [(float(x), float(y)) for x, y in corners[start:] + corners[:start]]
+    return [corners + corners[:1]]
+
+
+def test_overlapping_nested_adjacent_and_repeated_extents_are_one_area(spark):
+    rings = "rings array<array<struct<x: double, y: double>>>"
+    extents = spark.createDataFrame([
+        (1, 1, _box(0, 0, 10, 10)), (2, 1, _box(5, 0, 20, 10)),         # overlap
+        (3, 2, _box(0, 0, 20, 20)), (4, 2, _box(5, 5, 10, 10)),         # nested
+        (5, 3, _box(0, 0, 10, 10)), (6, 3, _box(10, 5, 20, 15)),        # share part of an edge
+        (7, 4, _box(0, 0, 10, 10)), (8, 4, _box(0, 0, 10, 10, start=2)),  # delivered twice
+    ], "extent_id long, survey_id long, " + rings)
+    crowns = spark.createDataFrame([
+        (10, 1, _box(3, 2, 12, 4)), (-11, 1, _box(8, 2, 22, 4)), (12, 1, _box(0, 0, 20, 10)),
+        (20, 2, _box(4, 4, 6, 6)), (-21, 2, _box(18, 18, 21, 19)),
+        (30, 3, _box(9, 6, 11, 9)), (-31, 3, _box(9, 4, 11, 6)), (32, 3, _box(8, 5, 12, 10)),
+        (40, 4, _box(0, 1, 3, 3)), (-41, 4, _box(9, 1, 11, 3)), (-42, 4, _box(30, 30, 31, 31)),
+    ], "outline_id long, survey_id long, " + rings)
+    got = {r.outline_id for r in polygons_within_union(crowns, ["outline_id"], extents).collect()}
+    assert got == {10, 12, 20, 30, 32, 40}
+
+
+def test_a_long_edge_meets_only_the_buckets_along_it(spark):
+    edges = spark.createDataFrame([(0.0, 3.0, 10_000.0, 9_000.0), (5.0, 1.0, 5.0, 95.0), (95.0, 5.0, 1.0, 5.0)],
+                                  "x1 double, y1 double, x2 double, y2 double")
+    diagonal, upright, level = [r[0] for r in edges.select(edge_buckets(10.0)).collect()]
+    assert 1_000 < len(diagonal) < 3_000
+    assert {(b.bx, b.by) for b in diagonal} >= {(int(x // 10), int((3 + x * 0.8997) // 10)) for x in range(1, 10_000, 7)}
+    assert [(b.bx, b.by) for b in upright] == [(0, k) for k in range(10)]
+    assert [(b.bx, b.by) for b in level] == [(k, 0) for k in range(10)]
+
+
 def test_polygons_within_union(spark, extents):
     polys = spark.createDataFrame([
         (1, 7, [_square(2, 2, 4, 4)]),          # inside
