@@ -170,13 +170,19 @@ class BytePairCodec:
                               for w in ([p] if p in self.special else find(p))])
             else:
                 split.append(find(text))
-        distinct: set[str] = set()
-        for words in split:
-            distinct.update(words)
-        new = self.known.missing(distinct)
+        out: list[bytes | None] = []
+        for words in split:  # most texts hold only remembered words
+            try:
+                out.append(b"".join(map(self.known.recent.__getitem__, words)))
+            except KeyError:
+                out.append(None)
+        later = [i for i, ids in enumerate(out) if ids is None]
+        new = self.known.missing(set().union(*(split[i] for i in later)))
         self.learn([w for w in new if w not in self.special])
         self.known.recent.update(self.special)
-        return [b"".join(map(self.known.recent.__getitem__, words)) for words in split]
+        for i in later:
+            out[i] = b"".join(map(self.known.recent.__getitem__, split[i]))
+        return out
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
