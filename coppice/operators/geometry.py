@@ -24,6 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.session import cut_lineage
 from coppice.sources.rasters import cell_centre_x, cell_centre_y
 
 EDGE_FIELDS = ("x1", "y1", "x2", "y2")
@@ -360,7 +361,7 @@ def union_boundary(extents: DataFrame, bucket_m: float = 10.0) -> DataFrame:
              .withColumn("step", F.col("side") * PROBE_STEP_M / length)
              .withColumn("x", (F.col("x1") + F.col("x2")) / 2 - (F.col("y2") - F.col("y1")) * F.col("step"))
              .withColumn("y", (F.col("y1") + F.col("y2")) / 2 + (F.col("x2") - F.col("x1")) * F.col("step")))
-    return (points_in_union(sides, [*EDGE_FIELDS, "side"], extents, "extent_id")
+    return (points_in_union(cut_lineage(sides), [*EDGE_FIELDS, "side"], extents, "extent_id")
             .groupBy("survey_id", *EDGE_FIELDS).agg(F.every("in_union").alias("within"))
             .filter(~F.col("within")).drop("within"))
 

@@ -2,7 +2,8 @@
 
 Every mask cell has a level, its cost plus ``compactness`` times its distance in cells to the
 nearest seed (from ``reach`` cells on, the distance counts as ``reach``). The step between two
-touching cells costs the higher of their levels; equal steps are ordered by their cells. Each
+touching cells costs the higher of their levels, then the smaller of their distances to a seed (a
+cell on a slope joins the neighbour nearest to a seed); equal steps are ordered by their cells. Each
 cell belongs to the seed it is joined to in the cheapest spanning forest over these steps that
 has one tree per seed. That is the watershed: a cell goes to the seed reached over the lowest
 pass. The forest is unique, so neither tiles nor the order of the work can change a label.
@@ -28,12 +29,12 @@ TILE_CELLS = 256
 REACH_CELLS = 64  # beyond any crown radius
 
 _TILE_SCHEMA = ("survey_id long, r int, c int, frag long, tree_id long, "
-                "to_r int, to_c int, w double, lo long, hi long")
+                "to_r int, to_c int, w double, close double, lo long, hi long")
 
 
 def levels(where: np.ndarray, cost: np.ndarray, seed_r: np.ndarray, seed_c: np.ndarray,
-           compactness: float, reach: int) -> np.ndarray:
-    """Levels over a dense window; ``where`` is -1 off the mask, seeds may lie outside."""
+           compactness: float, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Levels and squared seed distances over a dense window; ``where`` is -1 off the mask, seeds may lie outside."""
     h, w = where.shape
     near = np.full((h, w), reach * reach, dtype=np.int64)
     for r, c in zip(seed_r.tolist(), seed_c.tolist()):
@@ -45,21 +46,22 @@ def levels(where: np.ndarray, cost: np.ndarray, seed_r: np.ndarray, seed_c: np.n
     out = np.full((h, w), np.inf)
     on = where >= 0
     out[on] = cost[where[on]] + compactness * np.sqrt(near[on])
-    return out
+    return out, near
 
 
-def steps(where: np.ndarray, level: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Steps between touching cells (a, b, weight), cheapest first; ``keys`` order equal ones."""
+def steps(where: np.ndarray, level: np.ndarray, near: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Steps between touching cells (a, b, level and distance), cheapest first; ``keys`` order equal ones."""
     h, w = where.shape
     parts = []
     for dr, dc in ((0, 1), (1, -1), (1, 0), (1, 1)):
         here = np.s_[:h - dr, max(0, -dc):w - max(0, dc)]
         there = np.s_[dr:, max(0, dc):w + min(0, dc)]
         on = (where[here] >= 0) & (where[there] >= 0)
-        parts.append((where[here][on], where[there][on], np.maximum(level[here], level[there])[on]))
-    a, b, weight = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((np.maximum(keys[a], keys[b]), np.minimum(keys[a], keys[b]), weight))
-    return a[order], b[order], weight[order]
+        parts.append((where[here][on], where[there][on], np.maximum(level[here], level[there])[on],
+                      np.minimum(near[here], near[there])[on]))
+    a, b, high, close = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((np.maximum(keys[a], keys[b]), np.minimum(keys[a], keys[b]), close, high))
+    return a[order], b[order], np.stack([high, close], axis=1)[order]
 
 
 def join_fragments(a: np.ndarray, b: np.ndarray, weight: np.ndarray, tree: np.ndarray,
@@ -99,19 +101,19 @@ def _tile(compactness: float, tile: int, reach: int):
         rs, cs = cells["r"].to_numpy(np.int64), cells["c"].to_numpy(np.int64)
         where = np.full((tile + 2, tile + 2), -1, dtype=np.int64)
         where[rs - r0, cs - c0] = np.arange(len(cells))
-        level = levels(where, cells["cost"].to_numpy(np.float64), seeds["r"].to_numpy(np.int64) - r0,
+        level, near = levels(where, cells["cost"].to_numpy(np.float64), seeds["r"].to_numpy(np.int64) - r0,
                        seeds["c"].to_numpy(np.int64) - c0, compactness, reach)
         keys, tree = pack(rs, cs), cells["tree_id"].fillna(0).to_numpy(np.int64)
         core = (rs // tile == key[1]) & (cs // tile == key[2])
-        node, a, b, weight = join_fragments(*steps(where, level, keys), tree, core)
+        node, a, b, weight = join_fragments(*steps(where, level, near, keys), tree, core)
         labelled = pd.DataFrame({"r": rs, "c": cs, "frag": keys[node], "tree_id": tree[node]})[core]
         # every open step, seen from each side that has no seed; the cheapest to each neighbour
         side, other = np.concatenate([a, b]), np.concatenate([b, a])
         leaving = pd.DataFrame({
             "frag": node[side], "next": node[other], "to_r": rs[other], "to_c": cs[other],
-            "w": np.tile(weight, 2), "lo": np.minimum(keys[side], keys[other]),
+            "w": np.tile(weight[:, 0], 2), "close": np.tile(weight[:, 1], 2), "lo": np.minimum(keys[side], keys[other]),
             "hi": np.maximum(keys[side], keys[other])})[core[side] & (tree[node[side]] == 0)]
-        leaving = leaving.sort_values(["w", "lo", "hi"]).drop_duplicates(["frag", "next"])
+        leaving = leaving.sort_values(["w", "close", "lo", "hi"]).drop_duplicates(["frag", "next"])
         leaving["frag"] = keys[leaving["frag"].to_numpy()]
         out = pd.concat([labelled, leaving.drop(columns="next")], ignore_index=True)
         out["survey_id"] = survey
@@ -144,7 +146,7 @@ def _follow(first: DataFrame) -> DataFrame:
 def _across_tiles(edges: DataFrame) -> DataFrame:
     """(survey_id, frag, tree_id) of fragments that had no seed in their tile; null: none at all.
 
-    ``edges`` holds the open steps of each such fragment: w, lo, hi, the fragment ``to`` behind
+    ``edges`` holds the open steps of each such fragment: w, close, lo, hi, the fragment ``to`` behind
     the step and its ``tree_id`` where it has a seed.
     """
     edges = cut_lineage(edges)
@@ -152,7 +154,7 @@ def _across_tiles(edges: DataFrame) -> DataFrame:
                         F.lit(None).cast("long").alias("tree_id")).distinct()
     while not edges.isEmpty():
         first = (edges.groupBy("survey_id", "frag")
-                 .agg(F.min(F.struct("w", "lo", "hi", "to", "tree_id")).alias("e"))
+                 .agg(F.min(F.struct("w", "close", "lo", "hi", "to", "tree_id")).alias("e"))
                  .select("survey_id", "frag", "e.to", "e.tree_id"))
         back = first.select("survey_id", F.col("to").alias("frag"), F.col("frag").alias("to"),
                             F.lit(True).alias("mutual"))
@@ -167,9 +169,9 @@ def _across_tiles(edges: DataFrame) -> DataFrame:
         edges = cut_lineage(
             edges.join(stop.filter("next_tree is null").withColumnRenamed("node", "frag").drop("next_tree"),
                        ["survey_id", "frag"])
-            .select("survey_id", F.col("next").alias("frag"), "w", "lo", "hi", F.col("to").alias("node"), "tree_id")
+            .select("survey_id", F.col("next").alias("frag"), "w", "close", "lo", "hi", F.col("to").alias("node"), "tree_id")
             .join(stop, ["survey_id", "node"], "left")
-            .select("survey_id", "frag", "w", "lo", "hi", F.coalesce("next", "node").alias("to"),
+            .select("survey_id", "frag", "w", "close", "lo", "hi", F.coalesce("next", "node").alias("to"),
                     F.coalesce("tree_id", "next_tree").alias("tree_id"))
             .filter("frag != to"))
     return home.select("survey_id", "frag", "tree_id")

@@ -112,11 +112,12 @@ def _forest_labels(cost: dict, seeds: dict, compactness: float, reach: int) -> d
     """Kruskal's forest over the whole raster: joins that would link two seeds are left out."""
     level = {(r, c): v + compactness * min([reach] + [math.hypot(r - i, c - j) for i, j in seeds])
              for (r, c), v in cost.items()}
-    steps = sorted((max(level[a], level[b]), a, b) for a in cost for i, j in ((0, 1), (1, -1), (1, 0), (1, 1))
+    near = {(r, c): min([reach ** 2] + [(r - i) ** 2 + (c - j) ** 2 for i, j in seeds]) for r, c in cost}
+    steps = sorted((max(level[a], level[b]), min(near[a], near[b]), a, b) for a in cost for i, j in ((0, 1), (1, -1), (1, 0), (1, 1))
                    if (b := (a[0] + i, a[1] + j)) in cost)
     group = {cell: {cell} for cell in cost}
     tree = {cell: seeds.get(cell) for cell in cost}
-    for _, a, b in steps:
+    for _, _, a, b in steps:
         if group[a] is not group[b] and not (tree[a] and tree[b]):
             label = tree[a] or tree[b]
             group[a] |= group[b]
