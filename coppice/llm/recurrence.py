@@ -40,16 +40,25 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (size - step)], values[size - step:]) if size > step else values
 
 
-def chosen_phrases(part: Slice, words: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every phrase of ``size`` words that is the smallest of some window
-    of ``window`` words of one text."""
-    phrases = window - size + 1
+def least_phrases(part: Slice, words: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every phrase of ``size`` words, and the smallest in the window of ``window``
+    words from every word on; 0 where no text holds the whole window."""
     if len(words) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes = window_hashes(words, np.arange(len(words) - size + 1), size) | np.uint64(1)
     least = np.zeros(len(words) - window + 1, dtype=np.uint64)
     whole = part.window_starts(window)
-    least[whole] = _sliding(hashes, phrases, np.minimum)[whole]
+    least[whole] = _sliding(hashes, window - size + 1, np.minimum)[whole]
+    return hashes, least
+
+
+def chosen_phrases(part: Slice, words: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every phrase of ``size`` words that is the smallest of some window
+    of ``window`` words of one text."""
+    hashes, least = least_phrases(part, words, size, window)
+    if not len(hashes):
+        return np.zeros(0, np.int64), hashes
+    phrases = window - size + 1
     edge = np.zeros(phrases - 1, dtype=np.uint64)
     at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), phrases, np.maximum) == hashes)
     return at, hashes[at]

@@ -1,142 +1,121 @@
-"""Repeated passages from a sparse suffix array that Spark sorts.
+"""Repeated passages from a sparse suffix array, sorted by what its suffixes begin with.
 
-Suffixes are kept only where content chooses them: at the phrase with the smallest hash of
-every window, so that equal passages keep equal suffixes. A range sort puts suffixes with the
-same continuation side by side, in as many partitions as it takes. Neighbours are compared, and
-matches extended to the left and right.
+Suffixes are kept only where content allows a repeat: where the phrase with the smallest hash
+of the suffix's first words recurs in the corpus. They are sorted by a hash of all these first
+words, so the copies of a passage are always neighbours, however many other texts share a part
+of it. Each block of documents sorts its own suffixes and passes on at most two of each kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from coppice.llm.recurrence import (blocks_for, chosen_phrases, joined, recurring_phrases, with_block)
-from coppice.llm.text import slices
-from coppice.session import cut_lineage
+from coppice.llm.recurrence import (blocks_for, by_shard, joined, least_phrases, recurring_phrases,
+                                    with_block)
+from coppice.llm.text import slices, window_hashes
 
 PHRASE = 10
-#: Neighbours on either side that every suffix is compared with.
-REACH = 4
-
-
-def _suffixes(docs: DataFrame, window: int) -> DataFrame:
-    """Id, word position and surrounding words of every chosen suffix that may recur.
+_ROWS = "passed boolean, windows binary, ids binary, spans binary"
 
-    ``after`` holds the suffix's first ``window`` words and ``before`` the words ahead of it,
-    nearest first, as 32-bit hashes in sortable byte order; 0 stands beyond the text.
-    """
-    blocks = blocks_for(docs, "text")
-    blocked = with_block(docs, "id", "text", blocks)
-    left = window - PHRASE
-
-    def keep(docs: pa.Table, recurring: pa.Table) -> pa.Table:
-        wanted = np.unique(joined(recurring.column("phrases"), "<u8"))
-        ids, texts = docs.column("id").combine_chunks(), docs.column("text")
-        out = []
-        for part in slices(texts) if len(wanted) else []:
-            words = part.hashes()
-            at, keys = chosen_phrases(part, words, PHRASE, window)
-            at = at[np.isin(keys, wanted)]
-            row = np.searchsorted(part.first, at, "right") - 1
-            short = np.concatenate([np.zeros(left, ">u4"), ((words >> np.uint64(32)) | np.uint64(1)).astype(">u4"),
-                                    np.zeros(window, ">u4")])
-            after = at[:, None] + np.arange(window)
-            before = at[:, None] - 1 - np.arange(left)
-            right = np.where(after < part.first[row + 1][:, None], short[after + left], 0).astype(">u4")
-            ahead = np.where(before >= part.first[row][:, None], short[before + left], 0).astype(">u4")
-            out.append(pa.table([ids.take(pa.array(part.rows.start + row)), pa.array(at - part.first[row]),
-                                 pa.array([x.tobytes() for x in right], pa.binary()),
-                                 pa.array([x.tobytes() for x in ahead], pa.binary())],
-                                ["id", "start", "after", "before"]))
-        return pa.concat_tables(out) if out else pa.table(
-            [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())],
-            ["id", "start", "after", "before"])
-
-    return (blocked.groupBy("block")
-            .cogroup(recurring_phrases(blocked, blocks, PHRASE, window).groupBy("block"))
-            .applyInArrow(keep, "id long, start long, after binary, before binary"))
 
-
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words of each row agree from the start; 0 agrees with nothing."""
-    differs = np.ones((len(a), a.shape[1] + 1), dtype=bool)
-    differs[:, :-1] = (a != b) | (a == 0)
-    return differs.argmax(axis=1)
-
-
-def _matches(suffixes: pa.Table, window: int) -> pa.Table:
-    """Passages of at least ``window`` words that sorted suffixes share with near neighbours."""
-    ids, starts = (suffixes.column(c).to_numpy() for c in ("id", "start"))
-    after = joined(suffixes.column("after"), ">u4").reshape(len(ids), -1)
-    before = joined(suffixes.column("before"), ">u4").reshape(len(ids), -1)
-    out = []
-    for k in range(1, min(REACH, len(ids) - 1) + 1):
-        left, length = _shared(before[k:], before[:-k]), _shared(after[k:], after[:-k])
-        long = np.flatnonzero(left + length >= window)
-        for own, other in ((long + k, long), (long, long + k)):
-            out.append((ids[own], starts[own] - left[long], (left + length)[long], ids[other]))
-    columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
-    return pa.table([pa.array(x.astype(np.int64)) for x in columns], ["id", "start", "length", "other"])
+def _table(key: str, rows: list[tuple]) -> pa.Table:
+    types = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, types)],
+                    [key, "passed", "windows", "ids", "spans"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       window: int = 50) -> DataFrame:
     """Every passage of at least ``window`` words that also stands elsewhere in the corpus.
 
-    Returns the id, ``start`` (in words), ``n_words`` and ``other_id``, the smallest id among the
-    matches found; overlapping matches of a document are one passage. A repeat may lie in the
-    same document. Null, empty and short texts have none. Ids are whole numbers; rows without
-    one are left out. Suffixes are matched with their nearest neighbours in sorted order, so the
-    reported ``other_id`` need not be the smallest of all.
+    Returns the id, ``start`` (in words), ``n_words`` and ``other_id``, the smallest id that any
+    ``window`` words of the passage also stand in; overlapping and touching matches of a document
+    are one passage. A repeat may lie in the same document. Null, empty and short texts have
+    none. Ids are whole numbers; rows without one are left out. Words are compared by 64-bit
+    hashes of ``window`` words.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter(
         "id is not null")
-    order = ["after", "id", "start"]
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (_suffixes(given, window).repartitionByRange(partitions, *order).sortWithinPartitions(*order))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches within the partition, then its outermost suffixes for comparing across."""
-        held, head = None, None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if not len(table):
-                continue
-            head = table if head is None else pa.concat_tables([head, table]) if len(head) < REACH else head
-            head = head.slice(0, REACH)
-            held = table if held is None else pa.concat_tables([held, table])
-            found = _matches(held, window)
-            empty = pa.nulls(len(found), pa.binary())
-            yield from found.append_column("after", empty).append_column(
-                "before", empty).combine_chunks().to_batches()
-            held = held.slice(max(0, len(held) - REACH))
-        if held is not None:
-            ends = pa.concat_tables([head, held])
-            none = pa.nulls(len(ends), pa.int64())
-            yield from pa.table([ends.column("id"), ends.column("start"), none, none, ends.column("after"),
-                                 ends.column("before")], ["id", "start", "length", "other", "after", "before"]
-                                ).combine_chunks().to_batches()
-
-    matches = "id long, start long, length long, other long"
-    found = cut_lineage(ranked.mapInArrow(compare, matches + ", after binary, before binary"))
+    blocks = blocks_for(given, "text")
+    blocked = with_block(given, "id", "text", blocks)
 
-    def across(table: pa.Table) -> pa.Table:
-        """A few suffixes from either end of every partition: as many as there are partitions."""
-        return _matches(table.sort_by([(c, "ascending") for c in order]), window)
+    def locate(docs: pa.Table, recurring: pa.Table) -> pa.Table:
+        """A block's suffixes that may recur: all for itself, two of each kind for the shards."""
+        wanted = np.unique(joined(recurring.column("phrases"), "<u8"))
+        if not len(docs) or not len(wanted):
+            return _table("shard", [])
+        block, names = docs.column("block")[0].as_py(), docs.column("id").to_numpy()
+        windows, ids, spans = [], [], []
+        for part in slices(docs.column("text")):
+            words = part.hashes()
+            _, least = least_phrases(part, words, PHRASE, window)
+            at = np.flatnonzero(np.isin(least, wanted))
+            row = np.searchsorted(part.first, at, "right") - 1
+            first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+            windows.append(window_hashes(words, at, window))
+            ids.append(names[part.rows.start + row[first]])
+            spans.append(np.stack([at[first] - part.first[row[first]], np.diff(first, append=len(at))], axis=1))
+        windows, ids, spans = (np.concatenate(x) for x in (windows, ids, spans))
+        rows = [(block, True, windows.tobytes(), ids.astype("<i8").tobytes(), spans.astype("<i4").tobytes())]
+        ids = np.repeat(ids, spans[:, 1])
+        order = np.lexsort((ids, windows))
+        windows, ids = windows[order], ids[order]
+        few = np.ones(len(windows), dtype=bool)
+        few[2:] = windows[2:] != windows[:-2]
+        windows, ids = windows[few], ids[few]
+        order, shards = by_shard(windows, blocks)
+        home = np.array([block], "<i4").tobytes()
+        return _table("shard", rows + [(k, False, windows[order[a:b]].tobytes(),
+                                        ids[order[a:b]].astype("<i8").tobytes(), home) for k, a, b in shards])
+
+    def compare(table: pa.Table) -> pa.Table:
+        """For every block, those of its windows that stand twice, with the two smallest ids."""
+        if table.column("passed")[0].as_py():
+            return table.rename_columns(["block", *table.column_names[1:]])
+        windows, ids, homes = (joined(table.column(c), t) for c, t in (
+            ("windows", "<u8"), ("ids", "<i8"), ("spans", "<i4")))
+        home = np.repeat(homes, [len(x) // 8 for x in table.column("windows").to_pylist()])
+        order = np.lexsort((ids, windows))
+        windows, ids, home = windows[order], ids[order], home[order]
+        first = np.flatnonzero(np.diff(windows, prepend=~windows[:1]) != 0)
+        size = np.diff(first, append=len(windows))
+        first = np.repeat(first, size)
+        asked = np.flatnonzero(np.repeat(size > 1, size))
+        asked = asked[np.argsort(home[asked], kind="stable")]
+        edges = np.flatnonzero(np.diff(home[asked], prepend=-1))
+        pairs = np.stack([ids[first[asked]], ids[first[asked] + 1]], axis=1)
+        return _table("block", [(int(home[x[0]]), False, windows[x].tobytes(), y.astype("<i8").tobytes(), b"")
+                                for x, y in zip(np.split(asked, edges[1:]), np.split(pairs, edges[1:])) if len(x)])
+
+    def report(table: pa.Table) -> pa.Table:
+        """The passages of a block, which holds all rows of its ids."""
+        own, known = (table.filter(pa.array([p == x for p in table.column("passed").to_pylist()]))
+                      for x in (True, False))
+        spans = joined(own.column("spans"), "<i4").reshape(-1, 2).astype(np.int64)
+        ids = np.repeat(joined(own.column("ids"), "<i8"), spans[:, 1])
+        before = np.cumsum(spans[:, 1]) - spans[:, 1]
+        starts = np.arange(len(ids)) + np.repeat(spans[:, 0] - before, spans[:, 1])
+        windows, at = np.unique(joined(known.column("windows"), "<u8"), return_index=True)
+        pairs = joined(known.column("ids"), "<i8").reshape(-1, 2)[at]
+        asked = joined(own.column("windows"), "<u8")
+        at = np.minimum(np.searchsorted(windows, asked), max(len(windows) - 1, 0))
+        hit = np.flatnonzero(windows[at] == asked) if len(windows) else np.zeros(0, np.int64)
+        hit = hit[np.lexsort((starts[hit], ids[hit]))]
+        ids, starts, pairs = ids[hit], starts[hit], pairs[at[hit]]
+        other = np.where(pairs[:, 0] == ids, pairs[:, 1], pairs[:, 0])
+        new = np.ones(len(hit), dtype=bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + window)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(hit))[:len(first)] - 1
+        return pa.table([pa.array(x.astype(np.int64)) for x in (
+            ids[first], starts[first], starts[last] + window - starts[first],
+            np.minimum.reduceat(other, first) if len(first) else other)], ["id", "start", "n_words", "other_id"])
 
-    edges = (found.filter("length is null").select(*order, "before").distinct()
-             .groupBy().applyInArrow(across, matches))
-    spans = found.filter("length is not null").select("id", "start", "length", "other").union(edges)
-    ahead = Window.partitionBy("id").orderBy("start", "length")
-    reached = F.max(F.col("start") + F.col("length")).over(ahead.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (spans.groupBy("id", "start", "length").agg(F.min("other").alias("other"))
-                .withColumn("_new", (F.col("start") > F.coalesce(reached, F.lit(-1))).cast("int"))
-                .withColumn("_nth", F.sum("_new").over(ahead))
-                .groupBy("id", "_nth").agg(F.min("start").alias("start"), F.min("other").alias("other_id"),
-                                           F.max(F.col("start") + F.col("length")).alias("_end")))
-    return passages.select(F.col("id").alias(id_col), "start", (F.col("_end") - F.col("start")).alias("n_words"),
-                           "other_id")
+    return (blocked.groupBy("block")
+            .cogroup(recurring_phrases(blocked, blocks, PHRASE, window).groupBy("block"))
+            .applyInArrow(locate, f"shard int, {_ROWS}")
+            .groupBy("shard", "passed").applyInArrow(compare, f"block int, {_ROWS}")
+            .groupBy("block").applyInArrow(report, "id long, start long, n_words long, other_id long")
+            .withColumnRenamed("id", id_col))

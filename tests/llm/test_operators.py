@@ -240,6 +240,18 @@ def test_sparse_suffix_array(spark, docs, nothing):
     assert repeated_passages(nothing).count() == 0
 
 
+def test_repeats_are_found_however_common_their_end_is(spark):
+    """Of every 80 texts two share 60 words, and all others hold the last 30 of these."""
+    texts, expected = [], []
+    for group in range(0, 800, 80):
+        passage, pair = words(60, 5000 + group), (group + 20, group + 70)
+        texts += [words(40, k) + (passage if k in pair else words(30, 1000 + k) + passage[30:]) + words(40, 2000 + k)
+                  for k in range(group, group + 80)]
+        expected += [(pair[0], 40, 60, pair[1]), (pair[1], 40, 60, pair[0])]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(map(tuple, repeated_passages(table).collect())) == expected
+
+
 def shingle_counts(text):
     w = (text or "").encode().split()
     return collections.Counter([tuple(w[k:k + 5]) for k in range(len(w) - 4)] if len(w) > 4 else [tuple(w)] * bool(w))
