@@ -1,8 +1,12 @@
 """Scoring of whole documents with a small gated recurrent language model.
 
-The output is factored: the network predicts the class of the next token, and a token's share
-of its class comes from corpus counts. The most frequent tokens are classes of their own; all
-others fall into classes by their ending. Counts cover every training document, and every
+The output is factored: the network predicts the class of the next token, then the word within
+its class. The most frequent tokens are classes of their own; all others fall into classes by
+their ending. Within such a class, words are the leaves of a binary tree, and the network weighs
+both sides of every fork on the way to the word; untrained forks follow the corpus counts. Every
+leaf has an input vector, too. Words are dealt to leaves by hash, so that the model's size does
+not grow with the vocabulary; those that share a leaf share its probability by their counts.
+Counts cover every training document, and every
 training document also trains the network: tasks start from one model, fit it to their own
 documents by truncated backpropagation, and the results are averaged by token count.
 """
@@ -10,6 +14,7 @@ documents by truncated backpropagation, and the results are averaged by token co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +27,13 @@ from coppice.session import cut_lineage
 #: The token that ends every document.
 END = 7
 ENDINGS = 16
+#: Forks between a class and its words.
+FORKS = 11
+LEAVES = 1 << FORKS
+#: The leaf of tokens that are classes of their own.
+NO_LEAF = ENDINGS * LEAVES
+#: Weights that travel together when the tasks' results are averaged.
+BLOCK = 1 << 14
 _FOLD = np.arange(256, dtype=np.int64)
 _FOLD[65:91] += 32
 
@@ -33,7 +45,7 @@ class Vocabulary:
     words: np.ndarray  # the most frequent tokens, sorted by hash
     counts: np.ndarray
     class_words: np.ndarray  # those that are classes of their own, sorted by hash
-    class_log: np.ndarray  # log10 of each class's smoothed total, 0 for single tokens
+    leaf_log: np.ndarray  # log10 of each leaf's smoothed total, 0 for single tokens
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -63,6 +75,28 @@ def _classes(vocabulary: Vocabulary, tokens: np.ndarray, endings: np.ndarray) ->
     return classes
 
 
+def _leaves(classes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return np.where(classes < ENDINGS, classes * LEAVES + (tokens >> 24 & LEAVES - 1), NO_LEAF)
+
+
+def _odds(totals: np.ndarray) -> np.ndarray:
+    """Log-odds of the right side at every fork, from the totals of the leaves below.
+
+    Fork 1 of a class is its root, and forks 2k and 2k + 1 follow fork k.
+    """
+    below = np.zeros((ENDINGS, 2 * LEAVES))
+    below[:, LEAVES:] = totals.reshape(ENDINGS, LEAVES)
+    for k in range(LEAVES - 1, 0, -1):
+        below[:, k] = below[:, 2 * k] + below[:, 2 * k + 1]
+    odds = np.zeros((ENDINGS, LEAVES), np.float32)
+    odds[:, 1:] = np.log(below[:, 3::2] / below[:, 2::2][:, :LEAVES - 1])
+    return odds.ravel()
+
+
+def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, v, size) for v in values.T], axis=1).astype(np.float32)
+
+
 def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often every token occurs in the documents, summed within tasks first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,21 +136,24 @@ def weigh(scores: np.ndarray) -> np.ndarray:
 
 
 class GatedModel:
-    """A gated recurrent network over token classes, with Adam and hand-written gradients."""
+    """A gated recurrent network over classes and words, with Adam and hand-written gradients."""
 
-    def __init__(self, classes: int, hidden: int = 16, seed: int = 5):
+    def __init__(self, classes: int, odds: np.ndarray, hidden: int = 16, seed: int = 5):
         r = np.random.default_rng(seed)
         self.end = classes - 1
         # First index: what to keep of the state, what to reset for the new part, the new part.
         self.weights = {"inputs": r.normal(0, 0.1, (3, classes, hidden)),
                         "gates": r.normal(0, hidden ** -0.5, (3, hidden, hidden)),
-                        "outputs": r.normal(0, 0.1, (hidden, classes)), "bias": np.zeros(classes)}
+                        "outputs": r.normal(0, 0.1, (hidden, classes)), "bias": np.zeros(classes),
+                        "words": np.zeros((NO_LEAF + 1, hidden)), "forks": np.zeros((NO_LEAF, hidden))}
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
         self.ones = np.ones(classes, np.float32)
+        self.odds = odds
 
-    def step(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
+    def step(self, state: np.ndarray, token: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what the gradient needs of the way there."""
         given = self.weights["inputs"][:, token]
+        given[2] += self.weights["words"][leaf]
         pushed = state @ self.weights["gates"]
         gates = given[:2]
         gates += pushed[:2]
@@ -135,16 +172,31 @@ class GatedModel:
         scores += self.weights["bias"]
         return scores
 
-    def log_probability(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+    def way(self, states: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The forks on the way to each leaf, their weights, the side to take (1 is right), and
+        the probability of the right side."""
+        place = (leaf % LEAVES + LEAVES)[:, None]
+        forks = (leaf - leaf % LEAVES)[:, None] + (place >> np.arange(FORKS, 0, -1))
+        weights = self.weights["forks"][forks]
+        odds = self.odds[forks] + (weights @ states[:, :, None])[:, :, 0]
+        return forks, weights, place >> np.arange(FORKS - 1, -1, -1) & 1, 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
+
+    def log_probability(self, state: np.ndarray, token: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """Of every token's class and, within it, leaf."""
         scores = self.scores(state)
         weights = weigh(scores)
-        return np.log(weights[np.arange(len(token)), token] / (weights @ self.ones))
+        out = np.log(weights[np.arange(len(token)), token] / (weights @ self.ones))
+        inner = np.flatnonzero(leaf < NO_LEAF)
+        _, _, side, right = self.way(state[inner], leaf[inner])
+        out[inner] += np.log(np.maximum(np.where(side, right, 1 - right), np.float32(1e-26))).sum(axis=1)
+        return out
 
-    def train(self, stream: np.ndarray, rate: float, lanes: int = 64, window: int = 24) -> None:
-        """Fit to a stream of classes cut into lanes; states carry over from window to window."""
+    def train(self, stream: np.ndarray, leaves: np.ndarray, rate: float, lanes: int = 64,
+              window: int = 24) -> None:
+        """Fit to a stream of tokens cut into lanes; states carry over from window to window."""
         lanes = max(1, min(lanes, len(stream) // (2 * window)))
         length = len(stream) // lanes
-        lane = stream[:lanes * length].reshape(lanes, length).T.copy()
+        lane, leaf = (x[:lanes * length].reshape(lanes, length).T.copy() for x in (stream, leaves))
         w, hidden = self.weights, self.weights["gates"].shape[1]
         mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         state, rounds = np.zeros((lanes, hidden), np.float32), 0
@@ -154,7 +206,7 @@ class GatedModel:
             for t in range(at, min(at + window, length - 1)):
                 state = state * (lane[t] != self.end)[:, None]
                 before = state
-                state, *rest = self.step(state, lane[t])
+                state, *rest = self.step(state, lane[t], leaf[t])
                 steps.append((before, state, lane[t], lane[t + 1], *rest))
             states = np.concatenate([s[1] for s in steps])
             wanted = np.concatenate([s[3] for s in steps])
@@ -162,9 +214,17 @@ class GatedModel:
             weigh(scores)
             scores *= (1 / (len(wanted) * (scores @ self.ones)))[:, None]
             scores[np.arange(len(wanted)), wanted] -= np.float32(1 / len(wanted))
+            following = leaf[at + 1:at + 1 + len(steps)].ravel()
+            inner = np.flatnonzero(following < NO_LEAF)
+            forks, weights, side, right = self.way(states[inner], following[inner])
+            error = ((right - side) / len(wanted)).astype(np.float32)
             slope = {"outputs": states.T @ scores, "bias": np.ones(len(scores), np.float32) @ scores,
                      "gates": np.zeros_like(w["gates"]), "inputs": np.zeros_like(w["inputs"])}
-            from_above = (scores @ w["outputs"].T).reshape(len(steps), lanes, hidden)
+            slope["forks"] = _sum_rows(forks.ravel(), (error[:, :, None] * states[inner][:, None]).reshape(-1, hidden),
+                                       NO_LEAF)
+            from_above = scores @ w["outputs"].T
+            from_above[inner] += (error[:, None] @ weights)[:, 0]
+            from_above = from_above.reshape(len(steps), lanes, hidden)
             back, given, seen = np.zeros_like(state), [], []
             for t in range(len(steps) - 1, -1, -1):
                 before, _, token, _, keep, reset, new, pushed = steps[t]
@@ -181,65 +241,86 @@ class GatedModel:
                 back *= (token != self.end)[:, None]
             chosen = np.zeros((len(w["bias"]), lanes * len(steps)), np.float32)
             chosen[np.concatenate(seen), np.arange(lanes * len(steps))] = 1
-            slope["inputs"] = chosen @ np.concatenate(given, axis=1)
+            given = np.concatenate(given, axis=1)
+            slope["inputs"] = chosen @ given
+            slope["words"] = _sum_rows(leaf[at:at + len(steps)][::-1].ravel(), given[2], NO_LEAF + 1)
             rounds += 1
             for k, g in slope.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= rate * (mean[k] / (1 - 0.9 ** rounds)) / (
-                    np.sqrt(square[k] / (1 - 0.99 ** rounds)) + 1e-6)
-                np.clip(w[k], -4, 4, out=w[k])
-
-    def score(self, stream: np.ndarray, first: np.ndarray) -> np.ndarray:
+                # Leaves and forks that the window does not touch keep their weights.
+                touched = np.flatnonzero(g.any(axis=1)) if k in ("words", "forks") else np.s_[:]
+                g, m, q = g[touched], mean[k][touched], square[k][touched]
+                mean[k][touched] = m = m + 0.1 * (g - m)
+                square[k][touched] = q = q + 0.01 * (g * g - q)
+                w[k][touched] = np.clip(w[k][touched] - rate * (m / (1 - 0.9 ** rounds)) / (
+                    np.sqrt(q / (1 - 0.99 ** rounds)) + 1e-6), -4, 4)
+
+    def score(self, stream: np.ndarray, leaves: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural-log probability of every whole document of the stream, side by side."""
         sizes = np.diff(first)
         order = np.argsort(-sizes, kind="stable")
         start, total = first[:-1][order], np.zeros(len(order))
         alive = np.searchsorted(-sizes[order], -np.arange(int(sizes.max(initial=0))), "left")
         state = np.zeros((len(order), self.weights["gates"].shape[1]), np.float32)
-        token = np.full(len(order), self.end)
+        token, leaf = np.full(len(order), self.end), np.full(len(order), NO_LEAF)
         for t, n in enumerate(alive):
-            state = self.step(state[:n], token[:n])[0]
-            token = stream[start[:n] + t]
-            total[:n] += self.log_probability(state, token)
+            state = self.step(state[:n], token[:n], leaf[:n])[0]
+            token, leaf = stream[start[:n] + t], leaves[start[:n] + t]
+            total[:n] += self.log_probability(state, token, leaf)
         out = np.empty(len(order))
         out[order] = total
         return out
 
 
-def _train(docs: DataFrame, text_col: str, vocabulary, classes: int, sample_docs: int) -> GatedModel:
+def _train(docs: DataFrame, text_col: str, vocabulary, model: GatedModel, sample_docs: int) -> None:
     """Start from a model fitted to a few documents, then fit and average over all of them."""
-    model = GatedModel(classes)
-    sample = docs.select(text_col).limit(sample_docs).toArrow().column(0).combine_chunks()
-    streams = [_classes(vocabulary.value, t, e) for t, e, _ in tokens_of(sample)]
-    if not streams:
-        return model
+    def streams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray] | None:
+        parts = [(_classes(vocabulary.value, t, e), t) for t, e, _ in tokens_of(texts)]
+        if not parts:
+            return None
+        stream, tokens = (np.concatenate(x) for x in zip(*parts))
+        return stream, _leaves(stream, tokens)
+
+    sample = streams(docs.select(text_col).limit(sample_docs).toArrow().column(0).combine_chunks())
+    if not sample:
+        return
     for rate in (0.02, 0.01, 0.005):
-        model.train(np.concatenate(streams), rate, lanes=32)
+        model.train(*sample, rate, lanes=32)
     names = list(model.weights)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = GatedModel(classes), 0
+        """What a task's documents change, times its tokens; most leaves of few texts stay 0."""
+        own, seen = copy(model), 0
         own.weights = {k: v.copy() for k, v in model.weights.items()}
         for batch in batches:
-            parts = [_classes(vocabulary.value, t, e) for t, e, _ in tokens_of(batch.column(0))]
-            if parts:
-                own.train(stream := np.concatenate(parts), 0.002, lanes=512)
-                seen += len(stream)
+            if given := streams(batch.column(0)):
+                own.train(*given, 0.002, lanes=512)
+                seen += len(given[0])
         if seen:
-            flat = np.concatenate([own.weights[k].ravel() for k in names]).astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat) + 1)), pa.array(np.append(flat, seen))], ["place", "value"])
-
-    sums = (docs.select(text_col).mapInArrow(fit, "place long, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).toArrow())
-    flat = sums.column("value").to_numpy()[np.argsort(sums.column("place").to_numpy())]
+            flat = np.concatenate([(own.weights[k] - model.weights[k]).ravel() for k in names]) * np.float32(seen)
+            parts = [flat[k:k + BLOCK].astype("<f4").tobytes() for k in range(0, len(flat), BLOCK)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts)),
+                                              pa.array(parts)], ["block", "seen", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        total: dict[int, int] = {}
+        for batch in batches:
+            for block, seen, part in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[block] = sums.get(block, 0) + np.frombuffer(part, "<f4").astype(np.float64)
+                total[block] = total.get(block, 0) + seen
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array(list(total.values()), pa.int64()),
+             pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "seen", "sums"])
+
+    schema = "block int, seen long, sums binary"
+    change = (docs.select(text_col).mapInArrow(fit, schema).repartition("block").mapInArrow(add, schema)
+              .toArrow().sort_by("block"))
+    flat = np.frombuffer(b"".join(change.column("sums").to_pylist()), "<f8") / change.column("seen")[0].as_py()
     at = 0
-    for k in names if len(flat) else []:
+    for k in names:
         size = model.weights[k].size
-        model.weights[k] = (flat[at:at + size] / flat[-1]).reshape(model.weights[k].shape).astype(np.float32)
+        model.weights[k] += flat[at:at + size].reshape(model.weights[k].shape).astype(np.float32)
         at += size
-    return model
 
 
 def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
@@ -263,18 +344,20 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     order = np.argsort(words)
     class_words = np.sort(words[:single][words[:single] != END])
     totals = (counts.filter(~F.col("token").isin([END, *class_words.tolist()]))
-              .groupBy("ending").agg(F.sum("n").alias("n"), F.count("n").alias("v")).collect())
+              .groupBy((F.col("ending") * LEAVES + F.shiftright("token", 24).bitwiseAND(LEAVES - 1)).alias("leaf"))
+              .agg(F.sum("n").alias("n"), F.count("n").alias("v")).toArrow())
     whole = counts.agg(F.sum("n").alias("n"), F.count("n").alias("v")).first()
     n_train, distinct = whole["n"] or 0, whole["v"]
     classes = ENDINGS + len(class_words) + 1
-    class_log = np.zeros(classes)
-    class_log[:ENDINGS] = np.log10(0.5)
-    for row in totals:
-        class_log[row["ending"]] = np.log10(row["n"] + 0.5 * (row["v"] + 1))
+    # A class's share for unseen words is spread over its leaves.
+    leaf_totals = np.full(NO_LEAF, 0.5 / LEAVES)
+    leaf, n, v = (totals.column(c).to_numpy() for c in ("leaf", "n", "v"))
+    leaf_totals[leaf] += n + 0.5 * v
     vocabulary = spark.sparkContext.broadcast(
-        Vocabulary(words[order], seen[order], class_words, class_log))
+        Vocabulary(words[order], seen[order], class_words, np.append(np.log10(leaf_totals), 0.0)))
 
-    model = _train(training, text_col, vocabulary, classes, sample_docs)
+    model = GatedModel(classes, _odds(leaf_totals))
+    _train(training, text_col, vocabulary, model, sample_docs)
     base_log = float(np.log10(n_train + 0.5 * (distinct + 1)))
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -285,13 +368,14 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
             stream = np.concatenate([_classes(known, t, e) for t, e, _ in parts])
             tokens = np.concatenate([t for t, _, _ in parts])
             first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, _, f in parts]))])
+            leaves = _leaves(stream, tokens)
             at, common = _find(known.words, tokens)
             single_ = stream >= ENDINGS
             share = np.where(common, np.log10(known.counts[at] + 0.5), 0.0) if len(known.words) else (
                 np.zeros(len(tokens)))
             sums = lambda x: np.add.reduceat(x, first[:-1])
-            model_log = model.score(stream, first) / np.log(10)
-            fixed = sums(np.where(single_, 0.0, share - known.class_log[stream]))
+            model_log = model.score(stream, leaves, first) / np.log(10)
+            fixed = sums(np.where(single_, 0.0, share - known.leaf_log[leaves]))
             rare = np.flatnonzero(~common)
             row = np.searchsorted(first, rare, "right") - 1
             lists = pa.ListArray.from_arrays(

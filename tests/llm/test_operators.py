@@ -197,6 +197,17 @@ def test_language_model(spark, docs, nothing):
     assert language_model_scores(nothing, nothing).count() == 0
 
 
+def test_language_model_tells_words_of_one_class_apart(spark):
+    """After "left" comes one word, after "right" another, equally frequent and with the same ending."""
+    def text(seed, a="norting", b="vasting"):
+        pairs = [f"left {a}" if x else f"right {b}" for x in random.Random(seed).choices((0, 1), k=60)]
+        return " ".join([*pairs, "left right " * 20])
+    table = spark.createDataFrame([(i, text(i)) for i in range(300)], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, text(999)), (1, text(999, "vasting", "norting"))], "doc_id long, text string")
+    got = by_id(language_model_scores(asked, table, single=2))
+    assert got[0]["score"] > got[1]["score"] + 5
+
+
 def test_quality_classifier(spark, nothing):
     rows = [(i, " ".join(w + ("" if i % 2 else "$$") for w in words(80, i, 60)), None, None, 0.0, 0) for i in range(400)]
     table = spark.createDataFrame([*rows, (900, None, None, None, 0.0, 0)], SCHEMA)
