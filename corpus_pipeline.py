@@ -46,8 +46,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document's token pieces and their places in sequences of 4096 tokens."""
-    return pack_documents(docs, vocabulary("word_bpe_49k.json"))
+    """Every document's token pieces with their ids and places in sequences of 4096 tokens."""
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [("language ID", language_id), ("exact dedup", exact_dedup), ("MinHash near-dedup", near_dedup),

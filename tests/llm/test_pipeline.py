@@ -1,6 +1,7 @@
 """The corpus pipeline on a small table made up for this test."""
 
 import random
+import zlib
 
 import corpus_pipeline
 
@@ -26,5 +27,6 @@ def test_every_stage_keeps_what_it_should(spark, tmp_path):
         left.append(sorted(r["doc_id"] for r in docs.collect()))
     assert left == [[1, 2, 3, 4, 5, 6], [1, 3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 5, 6]]
     assert {r["doc_id"]: len(r["text"].split()) for r in docs.collect()}[6] == 80
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert sorted({r["doc_id"] for r in packed.collect()}) == [1, 3, 5, 6]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted({r["doc_id"] for r in packed}) == [1, 3, 5, 6]
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in packed)
