@@ -114,7 +114,8 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     """A bounded text sample of every language, spread over about ``sample_docs`` documents.
 
     Rows are picked by a hash of their id, at a rate set from the language's row count, so texts
-    are neither sorted nor shuffled; each gives at most its share of ``sample_bytes``.
+    are neither sorted nor shuffled; each gives at most its share of ``sample_bytes``, from a
+    place set by its id, as many pages open with a menu or notice in another language.
     """
     labelled = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     sizes = labelled.groupBy(lang_col).count().collect()  # one row per language
@@ -123,8 +124,10 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     size = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col(lang_col)]
     share = 2 * sample_bytes // sample_docs
     place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    start = F.pmod(F.xxhash64(F.col(id_col), F.lit("start")), F.greatest(F.length(text_col) - share + 1, F.lit(1)))
     picked = labelled.filter(place * size < 2 * sample_docs).select(
-        F.col(lang_col).alias("_lang"), place.alias("_place"), F.substring(text_col, 1, share).alias("_text"))
+        F.col(lang_col).alias("_lang"), place.alias("_place"),
+        F.substring(F.col(text_col), (start + 1).cast("int"), F.lit(share)).alias("_text"))
     texts: dict[str, list[str]] = {}
     for row in sorted(picked.collect(), key=lambda r: (r["_lang"], r["_place"], r["_text"])):
         texts.setdefault(row["_lang"], []).append(row["_text"])

@@ -171,6 +171,14 @@ def test_language_id(spark, docs, nothing):
     assert {r["lang_pred"] for r in language_id.identify_language(docs, ()).collect()} == {"und"}
 
 
+def test_language_samples_reach_past_the_opening(spark):
+    """Made-up pages that open with a long English menu."""
+    page = "home about contact search " * 60 + "der hund und die katze gehen nicht zum haus " * 200
+    known = spark.createDataFrame([(i, page, "de") for i in range(40)], "doc_id long, text string, lang string")
+    sample = dict(language_id.language_samples(known))["de"]
+    assert sample.count(b"katze") > sample.count(b"contact")
+
+
 def test_suffix_automaton_reads_every_substring_only():
     text = b"abracadabra abba"
     edges = language_id.suffix_automaton(text)
