@@ -13,10 +13,12 @@ from coppice.llm.language_id import held_out_fold, identify_language, language_s
 from coppice.llm.language_model import language_model_scores
 from coppice.llm.minhash import near_duplicates
 from coppice.llm.packing import pack_documents
+from coppice.llm.page_text import extract_main_text
 from coppice.llm.quality_classifier import quality_scores
 from coppice.llm.quality_rules import quality_rules
 from coppice.llm.substring_dedup import remove_repeated_passages
 from coppice.llm.suffix_array import repeated_passages
+from coppice.llm.whitening import whitened_embeddings
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +93,13 @@ def passages_found_twice(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of nearly equal texts that every document belongs to."""
     return near_duplicates(documents(spark, folder))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's 16 leading principal components, at unit variance."""
+    return whitened_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
