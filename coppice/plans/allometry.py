@@ -2,8 +2,8 @@
 
 Crown outlines are rasterised to the cells whose centre they contain, joined to the raster's
 heights on (survey_id, r, c) and summed per outline: one join and one aggregation, instead of a
-full raster pass per crown. Results are written partitioned by survey, so rerunning some
-surveys replaces only their rows.
+full raster pass per crown. Results are stored by survey, and rerunning some surveys replaces
+exactly those.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from coppice.functions.allometry import allometry_select
 from coppice.functions.naming import normalised_plant_code
 from coppice.operators.geometry import rasterise
 from coppice.sources.rasters import mean_resolution, read_cells, read_grids
+from coppice.sources.survey_store import save_surveys
 from coppice.sources.tables import read_table
 
 CARBON_ORDER = ["agb_kg", "c_kg", "agb_kg_lo", "agb_kg_up", "c_kg_lo", "c_kg_up"]
@@ -85,22 +86,18 @@ def crowns_to_carbon(spark: SparkSession, folder: str) -> DataFrame:
     return crown_carbon(spark, folder).drop("rings")
 
 
-def write_crown_results(results: DataFrame, geometry_path: str, csv_path: str) -> None:
-    """Write the results twice: with crown rings (Parquet) and as CSV with a header, without.
+def write_crown_results(results: DataFrame, surveys: DataFrame, geometry_path: str, csv_path: str) -> None:
+    """Store the results twice: with crown rings (Parquet) and as CSV with a header, without.
 
-    Both are partitioned by survey with dynamic overwrite, so rerunning a subset of surveys
-    replaces exactly those surveys' rows.
+    The ``surveys`` (survey_id) are replaced as a whole in both stores, also if no crown is left.
     """
-    spread = results.repartition("survey_id", "outline_id")
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("survey_id").parquet(geometry_path))
-    (spread.drop("rings").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy("survey_id").csv(csv_path))
+    save_surveys(results, surveys, geometry_path, "outline_id")
+    save_surveys(results.drop("rings"), surveys, csv_path, "outline_id", "csv")
 
 
 def run_crowns_to_carbon(spark: SparkSession, folder: str, geometry_path: str, csv_path: str) -> None:
-    """The third stage as a batch job writing both result copies."""
-    write_crown_results(crown_carbon(spark, folder), geometry_path, csv_path)
+    """The third stage as a batch job over all raster surveys, storing both result copies."""
+    write_crown_results(crown_carbon(spark, folder), read_grids(spark, folder), geometry_path, csv_path)
 
 
 TOTAL_COLUMNS = ["volume_m3", "agb_kg", "agb_kg_lo", "agb_kg_up", "c_kg", "c_kg_lo", "c_kg_up"]

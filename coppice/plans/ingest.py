@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from coppice.functions.naming import survey_key
 from coppice.operators import points as P
 from coppice.sources import lidar
+from coppice.sources.las import register
+from coppice.sources.survey_store import save_surveys
 from coppice.sources.tables import read_table
 
 
@@ -32,11 +34,51 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return lidar.quarantined_points(pts, tiles)
 
 
+def points_from_las(spark: SparkSession, path: str, tiles: DataFrame) -> DataFrame:
+    """Accepted point table from LAS files instead of decoded records.
+
+    Every delivery lies in a folder named by its tile_id, below ``path``; the manifest ``tiles``
+    says whose it is and which delivery of a tile counts. ``record_no`` is a record's place in its
+    file, so no record can repeat. Compressed files contribute nothing.
+    """
+    return _las_records(spark, path, tiles).filter(lidar.valid_return())
+
+
+def las_quarantine(spark: SparkSession, path: str, tiles: DataFrame) -> DataFrame:
+    """Records of the LAS files of counted deliveries whose return number is invalid."""
+    return _las_records(spark, path, tiles).filter(~lidar.valid_return())
+
+
+def _las_records(spark: SparkSession, path: str, tiles: DataFrame) -> DataFrame:
+    register(spark)
+    records = spark.read.format("las").option("compressed", "skip").load(path)
+    counted = lidar.counted_tiles(tiles).withColumnRenamed("tile_survey_id", "survey_id")
+    return (records.withColumn("tile_id", F.regexp_extract("path", r"([0-9]+)/[^/]*$", 1).cast("long"))
+            .join(counted, "tile_id")
+            .select("survey_id", "tile_id", F.col("point_id").cast("int").alias("record_no"),
+                    *[F.round(c, 3).alias(c) for c in ("x", "y", "z")], *lidar.POINT_COLUMNS[6:]))
+
+
 def run_ingest(spark: SparkSession, folder: str, out: str, quarantine_out: str) -> None:
-    """Batch ingest: write accepted points by survey and the quarantined records beside them."""
+    """Batch ingest: store accepted points by survey and the quarantined records beside them.
+
+    Every survey of the manifest is replaced as a whole, also if none of its points count now.
+    """
     pts, tiles = _inputs(spark, folder)
-    lidar.write_accepted_points(lidar.accepted_points(pts, tiles), out)
-    lidar.write_accepted_points(lidar.quarantined_points(pts, tiles), quarantine_out)
+    save_surveys(lidar.accepted_points(pts, tiles), tiles, out, "tile_id")
+    save_surveys(lidar.quarantined_points(pts, tiles), tiles, quarantine_out, "tile_id")
+
+
+def withdraw(points: DataFrame, tiles: DataFrame, withdrawn: DataFrame, out: str) -> None:
+    """Take the deliveries ``withdrawn`` (tile_id) out of the point table stored at ``out``.
+
+    ``tiles`` is the manifest that the table was made from. Only surveys with a withdrawn delivery
+    are processed again, without it: an earlier delivery of the same tile then counts once more,
+    and a survey with no delivery left is empty. Withdrawing again changes nothing.
+    """
+    affected = tiles.join(withdrawn, "tile_id", "left_semi").select("survey_id").distinct()
+    left = tiles.join(withdrawn, "tile_id", "left_anti").join(affected, "survey_id", "left_semi")
+    save_surveys(lidar.accepted_points(points, left), affected, out, "tile_id")
 
 
 def tile_manifest_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from coppice.plans.features import crop_cells, markers_within
 from coppice.session import cut_lineage
 from coppice.sources import features
 from coppice.sources.rasters import read_cells, read_grids
+from coppice.sources.survey_store import save_surveys
 from coppice.sources.tables import read_table
 
 
@@ -251,11 +252,10 @@ def chm_to_crowns(spark: SparkSession, folder: str) -> DataFrame:
     return _segmentation(spark, folder).crowns
 
 
-def write_crowns(crowns: DataFrame, treetops: DataFrame, crowns_path: str, treetops_path: str) -> None:
-    """Write crowns and treetops partitioned by survey, replacing only the surveys present."""
-    for df, path in ((crowns, crowns_path), (treetops, treetops_path)):
-        (df.repartition("survey_id", "tree_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("survey_id").parquet(path))
+def write_crowns(segmentation: Segmentation, crowns_path: str, treetops_path: str) -> None:
+    """Store crowns and treetops, replacing all surveys that were segmented."""
+    save_surveys(segmentation.crowns, segmentation.grids, crowns_path, "tree_id")
+    save_surveys(segmentation.treetops, segmentation.grids, treetops_path, "tree_id")
 
 
 def segmentation_run_summary(spark: SparkSession, folder: str) -> DataFrame:

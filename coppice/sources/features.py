@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.projection import GEOGRAPHIC_EPSG, utm_forward, utm_zone_of_epsg
+from coppice.sources.csv_files import csv_records
 from coppice.sources.tables import read_table
 
 MARKER_COLUMNS = ["survey_id", "marker_seq", "x", "y", "planting_row", "plant", "cross_name",
@@ -53,6 +54,21 @@ def quarantined_markers(markers: DataFrame) -> DataFrame:
         "reason", F.lit("missing coordinates"))
 
 
+def markers_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Markers as surveyors deliver them: one CSV file per survey, named ``<survey_id>.csv``.
+
+    The columns latitude, longitude, row, plant, cross and id may stand in any order. Every record
+    is a row, numbered by its place in the file, with the columns of the marker table. Texts
+    stay as they are; empty fields and numbers that cannot be read are null.
+    """
+    number = lambda name, kind: F.expr(f"try_cast(try_cast(`{name}` as double) as {kind})")
+    return csv_records(spark, path, ["latitude", "longitude", "row", "plant", "cross", "id"]).select(
+        F.regexp_extract("path", r"([0-9]+)\.[^./]*$", 1).cast("long").alias("survey_id"),
+        F.col("record_no").alias("marker_seq"), number("latitude", "double").alias("latitude"),
+        number("longitude", "double").alias("longitude"), number("row", "int").alias("planting_row"),
+        number("plant", "int").alias("plant"), F.col("cross").alias("cross_name"), F.col("id").alias("plant_code"))
+
+
 def read_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Projected markers of every survey in ``folder``."""
     return project_markers(read_table(spark, folder, "plant_markers"), read_survey_crs(spark, folder))

@@ -1,9 +1,9 @@
-"""LAS point files as a Spark data source, split by record ranges.
+"""LAS point files as a Spark data source, split by byte ranges.
 
-``spark.read.format("las").load(path)`` reads every ``.las`` file under ``path``. The
-driver reads only each file's fixed header (a few hundred bytes) to plan the splits; every
-input partition then decodes one range of records of one file with NumPy and hands Spark an
-Arrow batch, so a large file is decoded by many tasks at once.
+``spark.read.format("las").load(path)`` reads every ``.las`` file under ``path``, which must lie on
+a file system that all executors reach. The driver only lists names and sizes. Each input
+partition reads a file's header and decodes the records that begin in its range of bytes with
+NumPy, so a large file is decoded by many tasks at once.
 
 Header fields used (ASPRS LAS 1.0-1.4, little-endian): offset to point data (byte 96, u32),
 point format (104, u8), record length (105, u16), record count (107, u32; for LAS 1.4 the
@@ -11,7 +11,11 @@ u64 at 247 when the legacy count is 0), x/y/z scale (131, 3 x f64) and offset (1
 A record starts with X, Y, Z as int32 (world = raw * scale + offset) and the intensity as
 u16. Formats 0-5 keep the return number in bits 0-2 and the return count in bits 3-5 of byte
 14 and the class in bits 0-4 of byte 15; formats 6-10 keep them in the low and high nibbles
-of byte 14 and the class in byte 16. Compressed files (LAZ) are rejected.
+of byte 14 and the class in byte 16. GPS time is a double at byte 22 of formats 6-10 and at byte
+20 of formats 1 and 3-5; formats 0 and 2 have none.
+
+A file cut short yields every whole record it holds. Compressed files (LAZ) are an error, or are
+passed over with the option ``compressed`` set to ``skip``.
 """
 
 from __future__ import annotations
@@ -24,9 +28,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from coppice.sources.files import list_files, read_range
+
 SCHEMA = ("file_name string, point_id long, x double, y double, z double, intensity int, "
-          "return_number int, number_of_returns int, classification int")
-RECORDS_PER_SPLIT = 2_000_000
+          "return_number int, number_of_returns int, classification int, gps_time double, path string")
+BYTES_PER_SPLIT = 64 << 20
+RECORDS_PER_BATCH = 250_000
+_GPS_AT = {1: 20, 3: 20, 4: 20, 5: 20} | dict.fromkeys(range(6, 11), 22)
+
+
+class CompressedFile(ValueError):
+    """A file whose points are compressed."""
 
 
 @dataclass(frozen=True)
@@ -40,15 +52,14 @@ class LasHeader:
 
 
 def read_header(path: str) -> LasHeader:
-    with open(path, "rb") as fh:
-        head = fh.read(255)
-    if head[:4] != b"LASF":
+    head = read_range(path, 0, 255)
+    if head[:4] != b"LASF" or len(head) < 179:
         raise ValueError(f"{path} is not a LAS file")
     fmt = head[104]
     if fmt & 0x80 or path.lower().endswith(".laz"):
-        raise ValueError(f"{path} is compressed; decompress it before reading")
+        raise CompressedFile(f"{path} is compressed; decompress it before reading")
     count = struct.unpack_from("<I", head, 107)[0]
-    if count == 0 and len(head) >= 255:
+    if count == 0 and head[25] >= 4 and len(head) >= 255:
         count = struct.unpack_from("<Q", head, 247)[0]
     return LasHeader(struct.unpack_from("<I", head, 96)[0], fmt & 0x3F,
                      struct.unpack_from("<H", head, 105)[0], count,
@@ -69,54 +80,54 @@ def decode(raw: np.ndarray, header: LasHeader) -> dict[str, np.ndarray]:
         out["return_number"] = flags & 0x07
         out["number_of_returns"] = (flags >> 3) & 0x07
         out["classification"] = raw[:, 15].astype("int32") & 0x1F
+    if (at := _GPS_AT.get(header.point_format)) is not None:
+        out["gps_time"] = raw[:, at:at + 8].copy().view("<f8").reshape(-1)
     return out
 
 
 class LasSplit(InputPartition):
-    def __init__(self, path: str, start: int, stop: int):
-        super().__init__((path, start, stop))
-        self.path, self.start, self.stop = path, start, stop
-
+    """The records of a file that begin at the bytes from ``start`` to ``stop``."""
 
-def _files(path: str) -> list[str]:
-    if os.path.isfile(path):
-        return [path]
-    found = []
-    for root, _, names in os.walk(path):
-        found += [os.path.join(root, n) for n in sorted(names) if n.lower().endswith((".las", ".laz"))]
-    return sorted(found)
+    def __init__(self, path: str, start: int, stop: int, size: int):
+        super().__init__((path, start, stop, size))
+        self.path, self.start, self.stop, self.size = path, start, stop, size
 
 
 class LasReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options.get("path")
-        self.per_split = int(options.get("recordsPerSplit", RECORDS_PER_SPLIT))
+        self.per_split = int(options.get("bytesPerSplit", BYTES_PER_SPLIT))
+        self.skip_compressed = options.get("compressed", "fail") == "skip"
 
     def partitions(self):
-        splits = []
-        for f in _files(self.path):
-            header = read_header(f)
-            for start in range(0, header.count, self.per_split):
-                splits.append(LasSplit(f, start, min(header.count, start + self.per_split)))
-        return splits
+        return [LasSplit(path, start, min(size, start + self.per_split), size)
+                for path, size in list_files(self.path, (".las", ".laz"))
+                for start in range(0, size, self.per_split)]
 
     def read(self, partition: LasSplit):
-        header = read_header(partition.path)
-        n = partition.stop - partition.start
-        with open(partition.path, "rb") as fh:
-            fh.seek(header.data_offset + partition.start * header.record_length)
-            buf = fh.read(n * header.record_length)
-        raw = np.frombuffer(buf, dtype=np.uint8)[: n * header.record_length].reshape(-1, header.record_length)
-        cols = decode(raw, header)
-        m = raw.shape[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([os.path.basename(partition.path)] * m, pa.string()),
-             pa.array(np.arange(partition.start, partition.start + m, dtype="int64")),
-             pa.array(cols["x"]), pa.array(cols["y"]), pa.array(cols["z"]),
-             pa.array(cols["intensity"]), pa.array(cols["return_number"]),
-             pa.array(cols["number_of_returns"]), pa.array(cols["classification"])],
-            names=["file_name", "point_id", "x", "y", "z", "intensity", "return_number",
-                   "number_of_returns", "classification"])
+        try:
+            header = read_header(partition.path)
+        except CompressedFile:
+            if self.skip_compressed:
+                return
+            raise
+        length = header.record_length
+        held = min(header.count, max(0, partition.size - header.data_offset) // length)
+        first, last = (min(held, max(0, -(-(at - header.data_offset) // length)))
+                       for at in (partition.start, partition.stop))
+        for start in range(first, last, RECORDS_PER_BATCH):
+            n = min(last - start, RECORDS_PER_BATCH)
+            buf = read_range(partition.path, header.data_offset + start * length, n * length)
+            cols = decode(np.frombuffer(buf, dtype=np.uint8).reshape(n, length), header)
+            gps = pa.array(cols["gps_time"]) if "gps_time" in cols else pa.nulls(n, pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([os.path.basename(partition.path)] * n, pa.string()),
+                 pa.array(np.arange(start, start + n, dtype="int64")),
+                 *(pa.array(cols[c]) for c in ("x", "y", "z", "intensity", "return_number",
+                                               "number_of_returns", "classification")),
+                 gps, pa.array([partition.path] * n, pa.string())],
+                names=["file_name", "point_id", "x", "y", "z", "intensity", "return_number",
+                       "number_of_returns", "classification", "gps_time", "path"])
 
 
 class LasDataSource(DataSource):

@@ -102,16 +102,3 @@ def tile_manifest(tiles: DataFrame, points: DataFrame) -> DataFrame:
             .join(stats, "tile_id", "left")
             .withColumn("records_found", F.coalesce(F.col("records"), F.lit(0)).cast("long"))
             .withColumn("status", status))
-
-
-def write_accepted_points(points: DataFrame, path: str) -> None:
-    """Write accepted points partitioned by survey, replacing only the surveys present.
-
-    Rows are spread on (survey_id, tile_id) first, so a very large survey is written by many
-    tasks rather than one.
-    """
-    (points.repartition("survey_id", "tile_id")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("survey_id")
-     .parquet(path))

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.sources.csv_files import csv_records
 from coppice.sources.tables import read_table
 
 WEIGHING_COLUMNS = ["weighing_id", "site", "treeID", "volume_m3", "biomass_kg"]
@@ -25,3 +26,14 @@ def complete_weighings(weighings: DataFrame) -> DataFrame:
     for name in weighings.columns:
         complete = complete & F.col(name).isNotNull()
     return weighings.filter(complete).select(*WEIGHING_COLUMNS)
+
+
+def weighings_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Complete weighings (site, treeID, volume_m3, biomass_kg) from CSV files with these columns.
+
+    Records with an empty field, or a measure that is no number, are left out; repeated ones stay.
+    A missing file is an error.
+    """
+    number = lambda name: F.expr(f"try_cast(`{name}` as double)").alias(name)
+    return csv_records(spark, path, ["site", "treeID", "volume_m3", "biomass_kg"]).select(
+        "site", "treeID", number("volume_m3"), number("biomass_kg")).dropna()

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from coppice.plans import allometry as plans, reference_sql
 from coppice.plans.allometry import crown_volumes, outline_cells
+from coppice.sources.survey_store import read_surveys
 from oracle import assert_matches_sql
 
 ORACLE_JOBS = {
@@ -63,13 +64,11 @@ def test_centres_on_edges_and_holes_are_outside(spark):
 def test_results_written_twice_and_rerun_replaces_only_its_surveys(spark, sf001, scratch_dir):
     geo, csv = f"{scratch_dir}/crowns", f"{scratch_dir}/crowns_csv"
     plans.run_crowns_to_carbon(spark, sf001, geo, csv)
-    first = spark.read.parquet(geo)
-    n_first = first.count()
-    assert "rings" in first.columns
-    text = spark.read.option("header", True).csv(csv)
-    assert "rings" not in text.columns and text.count() == n_first
-    subset = plans.crown_carbon(spark, sf001).limit(1)
-    sid = subset.collect()[0].survey_id
-    plans.write_crown_results(plans.crown_carbon(spark, sf001).filter(F.col("survey_id") == sid), geo, csv)
-    assert spark.read.parquet(geo).count() == n_first
-    assert spark.read.option("header", True).csv(csv).count() == n_first
+    first, text = read_surveys(spark, geo), read_surveys(spark, csv, "csv")
+    n_first, sid = first.count(), first.first().survey_id
+    assert "rings" in first.columns and "rings" not in text.columns and text.count() == n_first > 0
+    left = plans.crown_carbon(spark, sf001).filter(F.col("survey_id") == sid).limit(1)
+    plans.write_crown_results(left, spark.createDataFrame([(sid,)], "survey_id long"), geo, csv)
+    for got in (read_surveys(spark, geo), read_surveys(spark, csv, "csv")):
+        assert got.filter(F.col("survey_id") == sid).count() == 1
+        assert got.filter(F.col("survey_id") != sid).count() == first.filter(F.col("survey_id") != sid).count()

@@ -1,7 +1,12 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from coppice.plans import ingest, reference_sql
+from coppice.sources import lidar
+from coppice.sources.survey_store import read_surveys, save_surveys, superseded_folders
+from coppice.sources.tables import SCHEMAS
 from oracle import assert_matches_sql
 
 ORACLE_JOBS = {
@@ -66,16 +71,50 @@ def test_quarantine_holds_invalid_returns(spark, odd):
     assert q.join(ingest.accepted(spark, odd), ["tile_id", "record_no"], "inner").count() == 0
 
 
+def keys(df):
+    return sorted((r.survey_id, r.tile_id, r.record_no) for r in df.select("survey_id", "tile_id", "record_no").collect())
+
+
 def test_batch_ingest_replaces_only_rerun_surveys(spark, sf0001, scratch_dir):
     out, qout = f"{scratch_dir}/points", f"{scratch_dir}/quarantine"
     ingest.run_ingest(spark, sf0001, out, qout)
-    first = spark.read.parquet(out)
-    n_first = first.count()
-    surveys = [r.survey_id for r in first.select("survey_id").distinct().collect()]
-    one = surveys[0]
-    from coppice.sources import lidar
-    subset = ingest.accepted(spark, sf0001).filter(F.col("survey_id") == one)
-    lidar.write_accepted_points(subset, out)
-    again = spark.read.parquet(out)
-    assert again.count() == n_first
-    assert again.select("survey_id").distinct().count() == len(surveys)
+    accepted = ingest.accepted(spark, sf0001)
+    first = read_surveys(spark, out)
+    assert keys(first) == keys(accepted)
+    assert keys(read_surveys(spark, qout)) == keys(ingest.ingest_quarantine(spark, sf0001))
+    one = first.first().survey_id
+    part = accepted.filter((F.col("survey_id") == one) & (F.col("record_no") % 2 == 0))
+    save_surveys(part, spark.createDataFrame([(one,)], "survey_id long"), out, "tile_id")
+    want = accepted.filter((F.col("survey_id") != one) | (F.col("record_no") % 2 == 0))
+    assert keys(read_surveys(spark, out)) == keys(want)
+
+
+def test_surveys_without_rows_are_empty_after_a_rerun(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 6, None), (2, 7, "b")], "survey_id long, k int, t string")
+    both, one = rows.select("survey_id"), spark.createDataFrame([(1,), (3,)], "survey_id long")
+    for fmt in ("parquet", "csv"):
+        out = f"{scratch_dir}/{fmt}"
+        save_surveys(rows.filter("t is null or k < 7"), both, out, "k", fmt)
+        assert sorted(r.k for r in read_surveys(spark, out, fmt).collect()) == [5, 6]
+        save_surveys(rows.limit(0), one, out, "k", fmt)
+        assert read_surveys(spark, out, fmt).collect() == []
+        assert [r.folder[-11:] for r in superseded_folders(spark, out).collect()] == ["survey_id=1"]
+
+
+def test_withdrawn_deliveries_leave_no_points(spark, scratch_dir):
+    # made-up deliveries: survey 1 has tile a twice and tile b, survey 2 one tile, survey 3 another
+    day = lambda d: dt.datetime(2024, 5, d)
+    tiles = spark.createDataFrame(
+        [(1, 1, "a.las", day(1), 9, "1.2", 1, False), (2, 1, "a.las", day(2), 9, "1.2", 1, False),
+         (3, 1, "b.las", day(1), 9, "1.2", 1, False), (4, 2, "a.las", day(1), 9, "1.2", 1, False),
+         (5, 3, "a.las", day(1), 9, "1.2", 1, False)], SCHEMAS["scan_tiles"])
+    points = spark.createDataFrame([(s, t, k, 1.0, 2.0, 3.0, 9, 1, 1, 2, 0, 0.5) for s, t in ((1, 1), (1, 2), (1, 3), (2, 4), (3, 5))
+                                    for k in range(2)], SCHEMAS["lidar_points"])
+    out = f"{scratch_dir}/points"
+    save_surveys(lidar.accepted_points(points, tiles), tiles, out, "tile_id")
+    recalled = spark.createDataFrame([(2,), (4,), (99,)], "tile_id long")
+    for _ in range(2):
+        ingest.withdraw(points, tiles, recalled, out)
+        got = read_surveys(spark, out)
+        assert keys(got) == [(1, 1, 0), (1, 1, 1), (1, 3, 0), (1, 3, 1), (3, 5, 0), (3, 5, 1)]
+    assert spark.read.parquet(f"{out}/runs").filter("survey_id = 3").count() == 1  # never written again

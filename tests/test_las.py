@@ -1,9 +1,13 @@
+import datetime as dt
+import os
 import struct
 
 import numpy as np
 import pytest
 
+from coppice.plans.ingest import las_quarantine, points_from_las
 from coppice.sources.las import read_header, register
+from coppice.sources.tables import SCHEMAS
 
 
 def _write_las(path, fmt, xyz, intensity, ret, nret, cls, scale=(0.001, 0.001, 0.001),
@@ -51,7 +55,7 @@ def test_round_trip_in_several_splits(spark, scratch_dir, fmt):
     cls = rng.integers(0, 19, n)
     _write_las(f"{scratch_dir}/a.las", fmt, xyz, intensity, ret, nret, cls)
     register(spark)
-    df = spark.read.format("las").option("recordsPerSplit", 100).load(scratch_dir)
+    df = spark.read.format("las").option("bytesPerSplit", 100 * (30 if fmt >= 6 else 28)).load(scratch_dir)
     assert df.rdd.getNumPartitions() == 11
     got = df.orderBy("point_id").toPandas()
     assert got.point_id.tolist() == list(range(n))
@@ -66,3 +70,22 @@ def test_compressed_files_are_rejected(scratch_dir):
     _write_las(f"{scratch_dir}/b.laz", 1, np.zeros((1, 3)) + [500000, 4000000, 0], [0], [1], [1], [2])
     with pytest.raises(ValueError, match="compressed"):
         read_header(f"{scratch_dir}/b.laz")
+
+
+def test_cut_and_compressed_files(spark, scratch_dir):
+    """Deliveries made up for the test: one cut in mid-record, one compressed, one without points."""
+    n, xyz = 50, np.tile([500001.25, 4000002.5, 3.125], (50, 1))
+    for tile, name, fmt in ((11, "a.las", 1), (12, "b.las", 6), (13, "c.laz", 1), (14, "d.las", 1)):
+        os.makedirs(f"{scratch_dir}/{tile}")
+        k = 0 if tile == 14 else n
+        _write_las(f"{scratch_dir}/{tile}/{name}", fmt, xyz[:k], np.arange(k), np.arange(k) % 3, np.full(k, 2), np.full(k, 2))
+    os.truncate(f"{scratch_dir}/11/a.las", 227 + 28 * 20 + 5)
+    register(spark)
+    with pytest.raises(Exception, match="compressed"):
+        spark.read.format("las").load(scratch_dir).count()
+    day = dt.datetime(2024, 5, 1)
+    tiles = spark.createDataFrame([(t, 7, f"{t}.las", day, n, "1.2", 1, t == 13) for t in (11, 12, 13, 14)], SCHEMAS["scan_tiles"])
+    got = points_from_las(spark, scratch_dir, tiles).orderBy("tile_id", "record_no").collect()
+    assert [(r.tile_id, r.record_no) for r in got] == [(11, k) for k in range(20) if k % 3] + [(12, k) for k in range(n) if k % 3]
+    assert all((r.survey_id, r.x, r.y, r.z, r.intensity) == (7, 500001.25, 4000002.5, 3.125, r.record_no) for r in got)
+    assert las_quarantine(spark, scratch_dir, tiles).count() == 7 + 17
