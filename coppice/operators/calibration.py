@@ -44,6 +44,19 @@ def fit_through_origin(rows: DataFrame, by: list[str]) -> DataFrame:
     return fits.withColumn("beta", F.when(F.col("sxx") != 0, F.col("sxy") / F.col("sxx")))
 
 
+def fit_without_own_site(rows: DataFrame) -> DataFrame:
+    """beta per (model, site) from the rows of all other sites; null where these hold no x.
+
+    Every site's sums are taken off the model's, so no site is fitted twice.
+    """
+    own = fit_through_origin(rows, ["model", "site"])
+    every = own.groupBy("model").agg(F.sum("sxy").alias("all_xy"), F.sum("sxx").alias("all_xx"),
+                                     F.count(F.lit(1)).alias("sites"))
+    xx = F.col("all_xx") - F.col("sxx")
+    return own.join(every, "model").select("model", "site", "n", "mean_y", F.when(
+        (F.col("sites") > 1) & (xx > 0), (F.col("all_xy") - F.col("sxy")) / xx).alias("beta"))
+
+
 def residuals(rows: DataFrame, fits: DataFrame, by: list[str]) -> DataFrame:
     """Fitted value and residual of every row under its group's coefficient."""
     return (rows.join(fits.select(*by, "beta", "mean_y"), by)

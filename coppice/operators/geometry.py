@@ -197,11 +197,8 @@ def polygon_index(polys: DataFrame, poly_id: str, bucket_m: float) -> DataFrame:
     return (prepared.withColumn("bx", F.explode(bx)).withColumn("by", F.explode(by)))
 
 
-def point_polygon_status(points: DataFrame, key: list[str], polys: DataFrame, poly_id: str,
-                         bucket_m: float = 50.0) -> DataFrame:
-    """Per point (key, survey_id, x, y): ``inside`` (strictly inside some polygon) and
-    ``on_edge`` (on the boundary of some polygon). Points with no candidate polygon get
-    false for both."""
+def _near_polygons(points: DataFrame, key: list[str], polys: DataFrame, poly_id: str, bucket_m: float) -> DataFrame:
+    """Every point with each polygon whose box holds it: ``on_edge``, and ``odd`` ray crossings."""
     index = polygon_index(polys, poly_id, bucket_m)
     pts = points.select(*key, "survey_id", "x", "y",
                         F.floor(F.col("x") / bucket_m).cast("long").alias("bx"),
@@ -211,8 +208,23 @@ def point_polygon_status(points: DataFrame, key: list[str], polys: DataFrame, po
             .filter((px >= F.col("xmin")) & (px <= F.col("xmax"))
                     & (py >= F.col("ymin")) & (py <= F.col("ymax"))))
     on_edge = F.exists("edges", lambda e: _on_segment(px, py, e))
-    tested = cand.select(*key, "survey_id", on_edge.alias("on_edge"),
-                         _crossing_parity(px, py, F.col("edges")).alias("odd"))
+    return cand.select(*key, "survey_id", poly_id, on_edge.alias("on_edge"),
+                       _crossing_parity(px, py, F.col("edges")).alias("odd"))
+
+
+def points_in_polygons(points: DataFrame, key: list[str], polys: DataFrame, poly_id: str,
+                       bucket_m: float = 10.0) -> DataFrame:
+    """(key, survey_id, polygon id) for every point and polygon of its survey strictly around it."""
+    return _near_polygons(points, key, polys, poly_id, bucket_m).filter("odd and not on_edge").select(
+        *key, "survey_id", poly_id)
+
+
+def point_polygon_status(points: DataFrame, key: list[str], polys: DataFrame, poly_id: str,
+                         bucket_m: float = 50.0) -> DataFrame:
+    """Per point (key, survey_id, x, y): ``inside`` (strictly inside some polygon) and
+    ``on_edge`` (on the boundary of some polygon). Points with no candidate polygon get
+    false for both."""
+    tested = _near_polygons(points, key, polys, poly_id, bucket_m)
     per_point = tested.groupBy(*key, "survey_id").agg(
         F.max((F.col("odd") & ~F.col("on_edge")).cast("int")).alias("inside"),
         F.max(F.col("on_edge").cast("int")).alias("on_edge"))

@@ -84,6 +84,16 @@ def calibration_by_site(spark: SparkSession, folder: str) -> DataFrame:
             .select("site", "n", "beta", "r2", "rmse"))
 
 
+def calibration_transfer_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error to expect at a site where no plant was weighed: each site tested on a fit of the others."""
+    rows = C.model_rows(load_weighings(spark, folder)).filter(F.col("model") == "raw")
+    fits = C.fit_without_own_site(rows)
+    errors = C.residuals(rows, fits, ["model", "site"]).groupBy("site").agg(
+        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"), F.avg("residual").alias("bias_kg"))
+    return fits.join(errors, "site").select(
+        "site", "n", "beta", "rmse", F.when(F.col("mean_y") != 0, F.col("rmse") / F.col("mean_y")).alias("rel_rmse"), "bias_kg")
+
+
 def biomass_from_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed allometric model with its error band, applied to weighed crown volumes."""
     weighings = read_weighings(spark, folder).filter(F.col("volume_m3").isNotNull())
@@ -98,3 +108,10 @@ def fitted_coefficient(spark: SparkSession, folder: str) -> DataFrame:
         quality.select("model", "rel_rmse"), "model", "left")
     return raw.select(F.col("beta").alias("coef"), F.col("rel_rmse").alias("rel_err"),
                       F.lit(CARBON_FRACTION).alias("carbon"))
+
+
+def fit_through_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of the raw model: beta, the sum of squared volumes sxx and the prediction halfwidth."""
+    fits, _, quality = _quality(spark, folder)
+    width = C.prediction_halfwidth(quality, BY_MODEL).select("model", "halfwidth")
+    return fits.filter(F.col("model") == "raw").select("model", "beta", "sxx").join(width, "model", "left")

@@ -2,7 +2,7 @@
 
 Order of the stage, every survey at once:
 
-1. markers inside the survey's extent snap to the highest cell near them (treetops);
+1. markers inside the survey's extent snap to the highest cell near them inside it (treetops);
 2. one seed per treetop cell; seed pairs within 20 m that see no canopy gap between them;
 3. each seed's nearest connected neighbour sets a crown-radius scale and a penalty window;
 4. the flooding cost combines the smoothed height, that penalty and the height gradient;
@@ -17,7 +17,7 @@ checkpoint folder, which also keeps a lost executor from replaying the stage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +55,24 @@ class Segmentation:
     """Lazy stage frames over one set of inputs; each property builds on the previous ones."""
 
     def __init__(self, grids: DataFrame, cells: DataFrame, markers: DataFrame,
-                 extents: DataFrame, params: SegmentationParams = SegmentationParams()):
+                 extents: DataFrame, params: SegmentationParams = SegmentationParams(),
+                 snap_within: bool = True):
         self.grids = grids
         self.cells = cells.select("survey_id", "r", "c", "v")
         self._markers_in = markers
         self._extents_in = extents
         self.p = params
+        self.snap_within = snap_within
         self._saved: dict[str, DataFrame] = {}
 
+    def with_params(self, **changes) -> Segmentation:
+        """The same inputs under other flooding parameters; seeds and smoothed heights are shared."""
+        other = Segmentation(self.grids, self.cells, self._markers_in, self._extents_in,
+                             replace(self.p, **changes), self.snap_within)
+        changed = {"labels", "pieces", "polygons", "polygons_in_extent"}
+        other._saved = {name: df for name, df in self._saved.items() if name not in changed}
+        return other
+
     def _once(self, name: str, build) -> DataFrame:
         """Build a frame that several consumers read, and checkpoint it the first time."""
         if name not in self._saved:
@@ -82,10 +92,17 @@ class Segmentation:
     def kept_markers(self) -> DataFrame:
         return self._once("kept_markers", lambda: markers_within(self.markers, self.extents))
 
+    @property
+    def area(self) -> DataFrame:
+        """The cells inside the survey's extent."""
+        return self._once("area", lambda: crop_cells(self.cells, self.grids, self.extents))
+
     @property
     def treetops(self) -> DataFrame:
+        """Snapped markers. Near the boundary only peaks inside the extent count, since canopy
+        outside carries no crown; ``snap_within=False`` looks at the whole raster."""
         return self._once("treetops", lambda: S.snap_to_peaks(
-            self.kept_markers, self.grids, self.cells, self.p.buffer_m))
+            self.kept_markers, self.grids, self.area if self.snap_within else self.cells, self.p.buffer_m))
 
     @property
     def seeds(self) -> DataFrame:
@@ -127,7 +144,7 @@ class Segmentation:
     @property
     def mask(self) -> DataFrame:
         """Canopy inside the survey's extent, so that no crown floods past it."""
-        return R.canopy_mask(crop_cells(self.cells, self.grids, self.extents), self.p.min_height)
+        return R.canopy_mask(self.area, self.p.min_height)
 
     @property
     def labels(self) -> DataFrame:
@@ -182,57 +199,62 @@ class Segmentation:
                       ["survey_id", "tree_id"], "left"))
 
 
-def _segmentation(spark: SparkSession, folder: str,
-                  params: SegmentationParams = SegmentationParams()) -> Segmentation:
+def raster_segmentation(spark: SparkSession, folder: str, snap_within: bool = True) -> Segmentation:
+    """The segmentation of all raster surveys of a folder."""
     return Segmentation(read_grids(spark, folder), read_cells(spark, folder),
                         features.read_markers(spark, folder), features.read_extents(spark, folder),
-                        params)
+                        snap_within=snap_within)
+
+
+def _whole_raster(spark: SparkSession, folder: str) -> Segmentation:
+    """Seeds as the raster alone gives them, to look into snapping and competition."""
+    return raster_segmentation(spark, folder, snap_within=False)
 
 
 # -- named jobs -------------------------------------------------------------------------------
 
 def snap_markers_to_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Treetops: markers moved to the highest cell near them, numbered per survey."""
-    return _segmentation(spark, folder).treetops.select(
+    return _whole_raster(spark, folder).treetops.select(
         "survey_id", "tree_id", "marker_seq", "r", "c", "x", "y", "height", "plant_code")
 
 
 def seed_cells(spark: SparkSession, folder: str) -> DataFrame:
     """One seed per treetop cell; the highest tree number wins a collision."""
-    return _segmentation(spark, folder).seeds.select(
+    return _whole_raster(spark, folder).seeds.select(
         "survey_id", "r", "c", "tree_id", "n_treetops", "height")
 
 
 def treetop_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Cells where several markers snapped to one peak, with the tree ids that lose a crown."""
-    return S.collisions(_segmentation(spark, folder).treetops)
+    return S.collisions(_whole_raster(spark, folder).treetops)
 
 
 def marker_pairs_within_20m(spark: SparkSession, folder: str) -> DataFrame:
     """Seed pairs of one survey at most 20 m apart."""
-    return _segmentation(spark, folder).pairs.select("survey_id", "tree_a", "tree_b", "distance_m")
+    return _whole_raster(spark, folder).pairs.select("survey_id", "tree_a", "tree_b", "distance_m")
 
 
 def connected_seed_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Seed pairs with no canopy gap on the digital line between them."""
-    return _segmentation(spark, folder).connected.select(
+    return _whole_raster(spark, folder).connected.select(
         "survey_id", "tree_a", "tree_b", "distance_m")
 
 
 def boundary_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Per seed: nearest connected neighbour, height factor, radius scale and window size."""
-    return _segmentation(spark, folder).neighbours.select(
+    return _whole_raster(spark, folder).neighbours.select(
         "survey_id", "tree_id", "neighbour_id", "distance_m", "factor", "l_m", "half_width")
 
 
 def proximity_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """Per grid cell, the distance penalty of the nearest competing crown (full where none)."""
-    return _segmentation(spark, folder).cost.select("survey_id", "r", "c", "penalty")
+    return raster_segmentation(spark, folder).cost.select("survey_id", "r", "c", "penalty")
 
 
 def flooding_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Per grid cell, the cost surface the watershed floods."""
-    return _segmentation(spark, folder).cost.select(
+    return raster_segmentation(spark, folder).cost.select(
         "survey_id", "r", "c", "v_smooth", "grad", "penalty", "cost")
 
 
@@ -242,14 +264,21 @@ def canopy_components(spark: SparkSession, folder: str) -> DataFrame:
     return connected_components(R.canopy_mask(cells, S.MIN_HEIGHT).select("survey_id", "r", "c"))
 
 
+def crown_growing_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The canopy cells that crowns may grow over, with the tree_id of the seed on them."""
+    seg = raster_segmentation(spark, folder)
+    seeds = seg.seeds.select("survey_id", "r", "c", "tree_id")
+    return seg.mask.join(seeds, ["survey_id", "r", "c"], "left").select("survey_id", "r", "c", "v", "tree_id")
+
+
 def compact_watershed_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The crown label of every canopy cell reached from a seed."""
-    return _segmentation(spark, folder).labels
+    return raster_segmentation(spark, folder).labels
 
 
 def chm_to_crowns(spark: SparkSession, folder: str) -> DataFrame:
     """One crown polygon per plant with statistics and marker attributes."""
-    return _segmentation(spark, folder).crowns
+    return raster_segmentation(spark, folder).crowns
 
 
 def write_crowns(segmentation: Segmentation, crowns_path: str, treetops_path: str) -> None:
@@ -260,7 +289,7 @@ def write_crowns(segmentation: Segmentation, crowns_path: str, treetops_path: st
 
 def segmentation_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raster survey: markers kept and skipped, seeds, crowns and plants lost per stage."""
-    seg = _segmentation(spark, folder)
+    seg = raster_segmentation(spark, folder)
     raster_surveys = seg.grids.select("survey_id")
     raw = read_table(spark, folder, "plant_markers").join(raster_surveys, "survey_id", "left_semi")
     placed = seg.markers.join(raster_surveys, "survey_id", "left_semi")
