@@ -246,7 +246,7 @@ def points_in_union(points: DataFrame, key: list[str], polys: DataFrame, poly_id
     if the boundary is interior to the union (an edge shared by adjacent polygons): all twelve
     probe points a micrometre around it must be strictly inside some polygon.
     """
-    status = point_polygon_status(points, key, polys, poly_id, bucket_m)
+    status = cut_lineage(point_polygon_status(points, key, polys, poly_id, bucket_m))
     edge_pts = status.filter(~F.col("inside") & F.col("on_edge"))
     # probe directions avoid the axes and diagonals, along which shared edges usually run
     offsets = [(math.cos(a), math.sin(a)) for a in ((k + 0.37) * math.pi / 6 for k in range(12))]
@@ -341,12 +341,13 @@ def _pieces(edges: Column) -> Column:
         u = _cross(cx, cy, dx, dy) / F.when(denom != 0, denom)
         return F.array(F.when((u >= 0) & (u <= 1), t), end(e["x1"], e["y1"]), end(e["x2"], e["y2"]))
 
-    ts = F.array_sort(F.array_distinct(F.concat(
+    cuts = F.array_sort(F.array_distinct(F.concat(
         F.array(F.lit(0.0), F.lit(1.0)),
         F.filter(F.flatten(F.transform(edges, hits)), lambda t: t.isNotNull() & (t > 0) & (t < 1)))))
-    return F.transform(F.sequence(F.lit(0), F.size(ts) - 2), lambda k: F.struct(
+    # the array of one element names the cuts, so that they are computed once and not for every piece
+    return F.flatten(F.transform(F.array(cuts), lambda ts: F.transform(F.sequence(F.lit(0), F.size(ts) - 2), lambda k: F.struct(
         (ax + dx * ts[k]).alias("x1"), (ay + dy * ts[k]).alias("y1"),
-        (ax + dx * ts[k + 1]).alias("x2"), (ay + dy * ts[k + 1]).alias("y2")))
+        (ax + dx * ts[k + 1]).alias("x2"), (ay + dy * ts[k + 1]).alias("y2")))))
 
 
 def union_boundary(extents: DataFrame, bucket_m: float = 10.0) -> DataFrame:
@@ -410,7 +411,8 @@ def polygons_within_union(polys: DataFrame, ids: list[str], extents: DataFrame,
     extents keep all their polygons.
     """
     prepared = polys.select("survey_id", *ids, edges_of("rings").alias("pe"), *bounding_box("rings"))
-    b = union_boundary(extents, bucket_m).select("*", F.inline(edge_buckets(bucket_m)))
+    # the boundary and the probes feed several joins; both are small next to the polygons
+    b = cut_lineage(union_boundary(extents, bucket_m)).select("*", F.inline(edge_buckets(bucket_m)))
     pbx, pby = _buckets(F.col("xmin"), F.col("xmax"), F.col("ymin"), F.col("ymax"), bucket_m)
     p = (prepared.select("survey_id", *ids, "xmin", "xmax", "ymin", "ymax", pbx.alias("bxs"), pby.alias("bys"))
          .withColumn("bx", F.explode("bxs")).withColumn("by", F.explode("bys")).drop("bxs", "bys"))
@@ -422,9 +424,9 @@ def polygons_within_union(polys: DataFrame, ids: list[str], extents: DataFrame,
     crossed = (cand.filter(F.exists(_pieces(F.col("pe")), lambda e: _strictly_inside(
                    (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2, F.col("pe"))))
                .select("survey_id", *ids).distinct())
-    probes = (prepared.join(crossed, ["survey_id", *ids], "left_anti")
-              .join(extents.select("survey_id").distinct(), "survey_id", "left_semi")
-              .select("survey_id", *ids, _inner_probe(F.col("pe")).alias("q")))
+    probes = cut_lineage(prepared.join(crossed, ["survey_id", *ids], "left_anti")
+                         .join(extents.select("survey_id").distinct(), "survey_id", "left_semi")
+                         .select("survey_id", *ids, _inner_probe(F.col("pe")).alias("q")))
     no_area = probes.filter(F.col("q").isNull()).select("survey_id", *ids)
     probe_pts = (probes.filter(F.col("q").isNotNull())
                  .select("survey_id", *ids, F.col("q.x").alias("x"), F.col("q.y").alias("y")))
