@@ -1,4 +1,4 @@
-"""Connected components of a graph too large for one machine."""
+"""Connected components of a graph too large for one machine, and joins with very large groups."""
 
 from __future__ import annotations
 
@@ -29,3 +29,21 @@ def components(edges: DataFrame) -> DataFrame:
             roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         before = state
+
+
+#: A group with more than this share of all rows is broadcast; there are fewer than 1,000 of them.
+HOT_SHARE = 1 / 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Every row with the other columns of its group, from one row per ``key`` with its size ``n``.
+
+    A plain join would send all rows of a very large group to one task. Here such groups, which
+    can only be few, go to the rows instead.
+    """
+    groups = cut_lineage(groups)
+    many = (groups.agg(F.sum("n")).first()[0] or 0) * HOT_SHARE
+    hot = groups.filter(F.col("n") > many).withColumn("_hot", F.lit(True))
+    some = rows.join(F.broadcast(hot), key, "left")
+    rest = some.filter("_hot is null").select(*rows.columns).join(groups.filter(F.col("n") <= many), key)
+    return some.filter("_hot").drop("_hot").unionByName(rest)

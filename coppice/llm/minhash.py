@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from coppice.llm.graph import components
+from coppice.llm.graph import components, join_groups
 from coppice.llm.text import Slice, mix, slices, window_hashes
 from coppice.session import cut_lineage
 
@@ -141,25 +141,25 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
             .mapInArrow(run, "a long, b long"))
 
 
-def links_between(labelled: DataFrame, threshold: float) -> DataFrame:
+def links_between(placed: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between texts of one band bucket that carry different labels.
 
-    Every pair is considered once, in the first band it shares, unless its labels have been
-    joined by then or its registers agree too rarely for the threshold (by 4.5 standard
-    deviations). A bucket of more than ``PART`` texts is compared part against part.
+    ``placed`` holds the texts by group (band, i, j), with ``visits`` set for those that are to be
+    compared with all others of the group. Every pair is considered once, in the first band it
+    shares, unless its labels have been joined by then or its registers agree too rarely for
+    the threshold (by 4.5 standard deviations).
     """
     sure = threshold - 4.5 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, labels, part = (table.column(c).to_numpy() for c in ("id", "label", "part"))
-        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        ids, labels, visits, stray = (table.column(c).to_numpy() for c in ("id", "label", "visits", "stray"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
         bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         nth = int(np.flatnonzero(bands[0] == table.column("band")[0].as_py())[0])
-        sets, labels, links = table.column("shingles"), labels.copy(), []
-        for x in np.flatnonzero(part == i):
-            others = np.flatnonzero((part == j) & (labels != labels[x]) & ((i != j) | (np.arange(len(ids)) > x)))
+        sets, labels, links, home = table.column("shingles"), labels.copy(), [], np.flatnonzero(~visits)
+        for x in np.flatnonzero(visits):
+            others = home[(labels[home] != labels[x]) & (~stray[home] | (ids[home] > ids[x]))]
             others = others[(bands[others, :nth] != bands[x, :nth]).all(axis=1)]
             near = (sketch[others] == sketch[x]).mean(axis=1)
             for y in others[np.argsort(-near, kind="stable")][:np.count_nonzero(near >= sure)]:
@@ -168,7 +168,27 @@ def links_between(labelled: DataFrame, threshold: float) -> DataFrame:
                     labels[labels == labels[y]] = labels[x]
         return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return labelled.groupBy("band", "i", "j").applyInArrow(run, "a long, b long")
+    return placed.groupBy("band", "i", "j").applyInArrow(run, "a long, b long")
+
+
+def place(mixed: DataFrame) -> DataFrame:
+    """Where the texts (band, id, label) of buckets with several labels are compared.
+
+    Texts of a bucket's most frequent label need no comparison with each other. They stay in one
+    of the bucket's parts, and only the other, stray texts visit all parts; both kinds of parts are
+    bounded, so no group grows with its bucket.
+    """
+    labels = mixed.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+    buckets = (labels.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"))
+               .filter("n > main.n").select("band", F.col("main.label").alias("main"),
+                                            F.ceil(F.col("n") / PART).cast("int").alias("homes"),
+                                            F.ceil((F.col("n") - F.col("main.n")) / PART).cast("int").alias("tours")))
+    rows = mixed.join(buckets, "band").withColumn("stray", F.col("label") != F.col("main"))
+    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    home = rows.select("band", "id", "label", "stray", F.lit(False).alias("visits"), every("tours").alias("i"), part("homes").alias("j"))
+    return home.union(rows.filter("stray").select(
+        "band", "id", "label", "stray", F.lit(True).alias("visits"), part("tours").alias("i"), every("homes").alias("j")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -184,16 +204,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Candidates share one of 32 bands of 5 registers, which a pair at the threshold fails to do
     once in 300,000 times. Every bucket first compares its texts with one of them, in time
     linear in its size. Only buckets that then still hold several classes look for links between
-    those, so a large group of copies is never expanded into pairs.
+    those, so a large group of copies is never expanded into pairs. They do so band by band, then
+    in growing sets of bands: what the first bands link is one class in the others.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
                         ).filter("id is not null")
     hashed = given.select("id", F.md5("text").alias("hash"))
-    members = cut_lineage(hashed.join(hashed.groupBy("hash").agg(F.min("id").alias("first")), "hash")
-                          .select("id", "first"))
+    firsts = hashed.groupBy("hash").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    members = cut_lineage(join_groups(hashed, firsts, "hash").select("id", "first"))
     signed = cut_lineage(band_keys(given, "id", "text").join(
         members.filter("id = first").select("id").distinct(), "id", "left_semi"))
-    bands = signed.select("id", F.explode("bands").alias("band"))
+    bands = signed.select("id", F.posexplode("bands").alias("nth", "band"))
     buckets = cut_lineage(bands.groupBy("band").agg(F.count("id").alias("n"), F.expr(
         "min_by(id, xxhash64(id, band))").alias("hub")).filter("n > 1"))
     pairs = cut_lineage(bands.join(buckets, "band").filter("id <> hub").select(
@@ -202,21 +223,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = cut_lineage(shingle_sets(given.join(found, "id", "left_semi").select("id", "text")))
     links = cut_lineage(similar_pairs(pairs, sets, threshold))
 
-    labels = components(links)
-    mixed = bands.join(buckets.select("band", "n"), "band").join(labels, F.col("id") == F.col("node"), "left").select(
-        "band", "n", "id", F.coalesce("component", "id").alias("label"))
-    mixed = cut_lineage(mixed)
-    several = mixed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
-    parts = F.ceil(F.col("n") / PART)
-    part = F.pmod(F.xxhash64("id"), parts).cast("int")
-    spread = (mixed.join(several.select("band"), "band", "left_semi").withColumn("part", part)
-              .withColumn("k", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-              .withColumn("i", F.least("part", "k")).withColumn("j", F.greatest("part", "k"))
-              .join(signed, "id").join(sets, "id"))
-    more = cut_lineage(links_between(spread.select(
-        "band", "i", "j", "part", "id", "label", "bands", "sketch", "shingles"), threshold))
-
-    classes = components(links.union(more))
+    classes = components(links)
+    shared = cut_lineage(bands.join(buckets.select("band"), "band", "left_semi"))
+    low, high = 0, 1
+    while low < BANDS:
+        mixed = shared.filter((F.col("nth") >= low) & (F.col("nth") < high)).join(
+            classes, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("label"))
+        placed = cut_lineage(place(mixed))
+        if not placed.isEmpty():
+            more = cut_lineage(links_between(placed.join(signed, "id").join(sets, "id"), threshold))
+            if not more.isEmpty():
+                links = links.union(more)
+                classes = components(links)
+        low, high = high, 2 * high
     return members.join(classes, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")
     ).withColumn("kept", F.col(id_col) == F.col("class_id"))
