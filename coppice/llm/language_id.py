@@ -7,21 +7,21 @@ the bits that name a place in the sample, per byte, estimates the cross-entropy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 from coppice.llm.text import text_bytes
+from coppice.llm.worker import held_by_worker
 
 #: Bytes parsed in one piece; a new phrase begins with every piece, for every language alike.
 PIECE = 512
 #: What a text is called that no language can be told of.
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Upper case as lower case, everything in ASCII that is no letter as a space.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -58,7 +58,7 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return edges
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def _parsers(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Byte classes, and per language a table: next state, negative where a phrase ends."""
     folded = [_FOLD[np.frombuffer(s, np.uint8)].tobytes() for _, s in samples]

@@ -21,6 +21,7 @@ _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
+_OTHER_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -81,9 +82,9 @@ class Slice:
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.rows)), self.counts)
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of every word; ``lower`` treats A-Z as a-z."""
-        codes = (_LOWER_CODES if lower else _BYTE_CODES)[self.data]
+    def hashes(self, lower: bool = False, other: bool = False) -> np.ndarray:
+        """A 64-bit hash of every word; ``lower`` treats A-Z as a-z, ``other`` gives a second one."""
+        codes = (_LOWER_CODES if lower else _OTHER_CODES if other else _BYTE_CODES)[self.data]
         return _span_sums(codes, _BASE, self.starts, self.ends)
 
     def window_starts(self, size: int) -> np.ndarray:

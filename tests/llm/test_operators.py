@@ -316,3 +316,22 @@ def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(200)] + [(500, 400), (300, 300)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert got == dict.fromkeys(range(201), 0) | {400: 400, 500: 400}
+
+
+def test_a_large_group_of_near_copies_beside_strays(spark, monkeypatch):
+    """Near copies share most buckets with texts that only some of them are linked to."""
+    monkeypatch.setattr(minhash, "PART", 16)
+    base, texts = words(200, 60), []
+    for k in range(80):  # each text differs from the last by one more word, so the ends are unlike
+        base[(k * 7) % 200] = f"x{k}"
+        texts.append(" ".join(base))
+    texts += [" ".join(words(150, 61) + base[:50])] + texts[:1] * 50
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if label[a] != label[b] and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(table).collect()} == dict(enumerate(label))

@@ -30,3 +30,14 @@ def test_every_stage_keeps_what_it_should(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted({r["doc_id"] for r in packed}) == [1, 3, 5, 6]
     assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in packed)
+
+
+def test_columns_named_like_those_of_a_stage_stay_as_they_are(spark, tmp_path):
+    names = ["lang_pred", "score", "n_words", "n_removed", "kept_text", "keep_id", "class_id", "kept"]
+    rows = [(i, " ".join(words(90, 40 + i)), "en", None, 0, *(f"{n} {i}" for n in names)) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+    got = {r["doc_id"]: [r[n] for n in names] for r in docs.collect()}
+    assert got == {i: [f"{n} {i}" for n in names] for i in range(4)}
