@@ -19,10 +19,19 @@ from coppice.llm.substring_dedup import remove_repeated_passages
 from coppice.session import checkpoint_dir
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with all columns but id and text renamed, so that none clashes with what a
+    stage adds, and the names to give back."""
+    names = {c: f"_column_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed(names), {aside: c for c, aside in names.items()}
+
+
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sets every document's language from its text; texts without a letter go."""
-    named = identify_language(docs, language_samples(docs))
-    return named.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    aside, names = _set_aside(docs)
+    lang = next(column for column, name in names.items() if name == "lang")
+    named = identify_language(aside, language_samples(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    return named.withColumn(lang, F.col("lang_pred")).select(*aside.columns).withColumnsRenamed(names)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +49,10 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     A text that loses nothing stays as it is, white space included.
     """
-    cut = remove_repeated_passages(docs, keep_cols=docs.columns).filter("n_removed = 0 or n_removed < n_words")
+    aside, names = _set_aside(docs)
+    cut = remove_repeated_passages(aside, keep_cols=aside.columns).filter("n_removed = 0 or n_removed < n_words")
     return (cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+            .select(*aside.columns).withColumnsRenamed(names)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
