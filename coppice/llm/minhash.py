@@ -204,8 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Candidates share one of 32 bands of 5 registers, which a pair at the threshold fails to do
     once in 300,000 times. Every bucket first compares its texts with one of them, in time
     linear in its size. Only buckets that then still hold several classes look for links between
-    those, so a large group of copies is never expanded into pairs. They do so band by band, then
-    in growing sets of bands: what the first bands link is one class in the others.
+    those, so a large group of copies is never expanded into pairs. They do so for one band first:
+    what it links is one class in the other bands.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
                         ).filter("id is not null")
@@ -224,18 +224,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = cut_lineage(similar_pairs(pairs, sets, threshold))
 
     classes = components(links)
-    shared = cut_lineage(bands.join(buckets.select("band"), "band", "left_semi"))
-    low, high = 0, 1
-    while low < BANDS:
-        mixed = shared.filter((F.col("nth") >= low) & (F.col("nth") < high)).join(
-            classes, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("label"))
-        placed = cut_lineage(place(mixed))
-        if not placed.isEmpty():
-            more = cut_lineage(links_between(placed.join(signed, "id").join(sets, "id"), threshold))
-            if not more.isEmpty():
-                links = links.union(more)
-                classes = components(links)
-        low, high = high, 2 * high
+    label = F.coalesce("component", "id").alias("label")
+    mixed = cut_lineage(bands.join(buckets.select("band"), "band").join(classes, F.col("id") == F.col("node"), "left").select(
+        "band", "nth", "id", label))
+    several = mixed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
+    mixed = cut_lineage(mixed.join(several.select("band"), "band", "left_semi").select("band", "nth", "id"))
+    for low, high in ((0, 1), (1, 4), (4, BANDS)):
+        here = mixed.filter((F.col("nth") >= low) & (F.col("nth") < high)).join(
+            classes, F.col("id") == F.col("node"), "left").select("band", "id", label)
+        placed = cut_lineage(place(here))
+        if placed.isEmpty():
+            continue
+        more = cut_lineage(links_between(placed.join(signed, "id").join(sets, "id"), threshold))
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = components(links)
     return members.join(classes, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")
     ).withColumn("kept", F.col(id_col) == F.col("class_id"))
