@@ -22,6 +22,7 @@ SQL_DEPENDS: dict[str, list[str]] = {
     "calibration_residuals": ["fit_biomass_coefficient"],
     "calibration_fit_quality": ["calibration_residuals"],
     "calibration_by_site": ["load_weighings"],
+    "calibration_transfer_error": ["load_weighings"],
     "canopy_mask": ["load_raster_cells"],
     "canopy_cover": ["load_raster_cells"],
     "dense_raster": ["load_raster_cells"],
