@@ -229,13 +229,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "band", "nth", "id", label))
     several = mixed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
     mixed = cut_lineage(mixed.join(several.select("band"), "band", "left_semi").select("band", "nth", "id"))
+    wide = cut_lineage(mixed.select("id").distinct().join(signed, "id").join(sets, "id"))  # few texts, read in each turn
     for low, high in ((0, 1), (1, 4), (4, BANDS)):
         here = mixed.filter((F.col("nth") >= low) & (F.col("nth") < high)).join(
             classes, F.col("id") == F.col("node"), "left").select("band", "id", label)
         placed = cut_lineage(place(here))
         if placed.isEmpty():
             continue
-        more = cut_lineage(links_between(placed.join(signed, "id").join(sets, "id"), threshold))
+        more = cut_lineage(links_between(placed.join(wide, "id"), threshold))
         if not more.isEmpty():
             links = links.union(more)
             classes = components(links)
