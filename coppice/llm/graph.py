@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from coppice.session import cut_lineage
+from coppice.session import cut_lineage, shuffles_freed
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def components(edges: DataFrame) -> DataFrame:
         root = larger.groupBy("a").agg(F.min("b").alias("m"))
         now = cut_lineage(larger.join(root, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                           .union(root.select("a", F.col("m").alias("b"))).distinct())
-        state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        with shuffles_freed(now.sparkSession):
+            state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
