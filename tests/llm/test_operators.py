@@ -249,6 +249,9 @@ def test_sparse_suffix_array(spark, docs, nothing):
     got = {i: bytearray(len(w)) for i, w in texts.items()}
     for r in repeated_passages(docs).collect():
         assert r["n_words"] >= 50
+        here, there = texts[r["doc_id"]][r["start"]:], texts[r["other_id"]][r["other_start"]:]
+        alike = 50 if r["other_id"] == r["doc_id"] else r["n_words"]
+        assert here[:alike] == there[:alike] and (r["doc_id"], r["start"]) != (r["other_id"], r["other_start"])
         got[r["doc_id"]][r["start"]:r["start"] + r["n_words"]] = b"\1" * r["n_words"]
     for i, w in texts.items():
         expected = bytearray(len(w))
@@ -266,11 +269,21 @@ def test_repeats_are_found_however_common_their_end_is(spark):
         passage, pair = words(60, 5000 + group), (group + 20, group + 70)
         texts += [words(40, k) + (passage if k in pair else words(30, 1000 + k) + passage[30:]) + words(40, 2000 + k)
                   for k in range(group, group + 80)]
-        expected += [(pair[0], 40, 60, pair[1]), (pair[1], 40, 60, pair[0])]
+        expected += [(pair[0], 40, 60, pair[1], 40), (pair[1], 40, 60, pair[0], 40)]
     table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
     assert sorted(map(tuple, repeated_passages(table).collect())) == expected
 
 
+def test_a_passage_stands_where_its_row_says(spark):
+    """The third text joins the first two; the fifth repeats a period that the fourth has, too."""
+    a, b, period = words(60, 70), words(60, 71), words(7, 72)
+    texts = [a, b, a + b, period * 20, ["start"] + period * 30]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = sorted(map(tuple, repeated_passages(table).collect()))
+    assert [r for r in got if r[0] < 3] == [(0, 0, 60, 2, 0), (1, 0, 60, 2, 60), (2, 0, 60, 0, 0), (2, 60, 60, 1, 0)]
+    assert len([r for r in got if r[0] > 2]) <= 4
+
+
 def shingle_counts(text):
     w = (text or "").encode().split()
     return collections.Counter([tuple(w[k:k + 5]) for k in range(len(w) - 4)] if len(w) > 4 else [tuple(w)] * bool(w))
