@@ -60,6 +60,7 @@ def accepted_points(points: DataFrame, tiles: DataFrame) -> DataFrame:
     """The accepted point table: counted deliveries, valid return numbers, one row per record."""
     return (counted_records(points, tiles)
             .filter(valid_return())
+            .repartition("tile_id", "record_no")  # copies are rare: looking for them before the shuffle only takes memory
             .dropDuplicates(["tile_id", "record_no"])
             .select(*POINT_COLUMNS))
 

@@ -118,3 +118,8 @@ def test_withdrawn_deliveries_leave_no_points(spark, scratch_dir):
         got = read_surveys(spark, out)
         assert keys(got) == [(1, 1, 0), (1, 1, 1), (1, 3, 0), (1, 3, 1), (3, 5, 0), (3, 5, 1)]
     assert spark.read.parquet(f"{out}/runs").filter("survey_id = 3").count() == 1  # never written again
+
+
+def test_copies_are_dropped_after_the_shuffle_only(spark, sf0001):
+    plan = ingest.ingest_lidar_tiles(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(tile_id")
