@@ -232,3 +232,15 @@ def test_a_crown_at_the_edge_of_the_extent_keeps_its_inner_part(spark):
     assert {(x.r, x.c) for x in seg.labels.collect()} == {(r, c) for r in range(12) for c in range(6)}
     crown = seg.crowns.collect()
     assert [(x.tree_id, x.area_m2, x.max_h) for x in crown] == [(1, 72.0, 4.0)]
+
+
+def test_crowns_and_sight_lines_are_spread_over_all_tasks(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = spark.createDataFrame([(1, 1, r, c) for r in range(3) for c in range(3)], "survey_id long, tree_id long, r int, c int")
+    assert K.clean_cells(cells, "tree_id").rdd.getNumPartitions() == parts
+    pairs = spark.createDataFrame([(1, 1, 2, 0, 0, 0, 5, 5.0)], "survey_id long, tree_a long, tree_b long, "
+                                  "r_a int, c_a int, r_b int, c_b int, distance_m double")
+    low = spark.createDataFrame([(1, 0, 3, 0.0)], "survey_id long, r int, c int, v double")
+    connected = S.connected_pairs(pairs, low)
+    assert "REPARTITION_BY_NUM" in connected._jdf.queryExecution().executedPlan().toString()
+    assert connected.count() == 0
