@@ -4,11 +4,13 @@ Pieces matter only by their length, so the plan is made on the length histogram,
 bounded by the sequence length. A linear program over configurations (multisets of lengths that
 fit one sequence) is solved by multiplicative weights: lengths not yet covered gain weight, and
 a knapsack recurrence finds the configuration worth most. Rounded down, these configurations
-take most pieces; what is left is packed largest first.
+take most pieces; what is left is packed largest first. More turns are taken until the plan needs
+no more sequences than the weights prove necessary, or twice the turns save none.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -185,19 +187,24 @@ def _best_configuration(lengths: np.ndarray, worth: np.ndarray, capacity: int) -
 
 
 def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int,
-                   rounds: int = 120, rate: float = 0.5) -> list[tuple[np.ndarray, float]]:
-    """A near-optimal fractional cover of all pieces: configurations and how often to use each."""
-    covered = np.zeros(len(lengths))
+                   rounds: int, rate: float = 0.5) -> tuple[list[tuple[np.ndarray, float]], float]:
+    """A near-optimal fractional cover of all pieces: configurations and how often to use each.
+
+    Also returns how many sequences any packing needs: no sequence can hold pieces worth more than
+    the best configuration, whatever the weights.
+    """
+    covered, needed = np.zeros(len(lengths)), 0.0
     found: dict[bytes, list] = {}
     for _ in range(rounds if len(lengths) else 0):
         weight = np.exp(-rate * rounds * (covered - covered.min()) / 8)
         used = _best_configuration(lengths, weight / counts, capacity)
+        needed = max(needed, weight.sum() / (used @ (weight / counts)))
         some = used > 0
         times = float((counts[some] / used[some]).min()) * 8 / rounds
         covered[some] += used[some] * times / counts[some]
         found.setdefault(used.tobytes(), [used, 0.0])[1] += times
     scale = max(float(np.median(covered)), 1e-9) if len(lengths) else 1.0
-    return [(used, times / scale) for used, times in found.values()]
+    return [(used, times / scale) for used, times in found.values()], needed
 
 
 def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
@@ -206,7 +213,23 @@ def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np.n
     at offset + (r % repeats) * length. The size depends on the lengths, not on the counts.
     """
     order = np.argsort(lengths)
-    lengths, left = np.asarray(lengths)[order].astype(np.int64), np.asarray(counts)[order].astype(np.int64)
+    lengths, counts = np.asarray(lengths)[order].astype(np.int64), np.asarray(counts)[order].astype(np.int64)
+    best, fewest, rounds = None, np.inf, 120
+    while True:
+        cover, needed = configurations(lengths, counts, capacity, rounds)
+        needed = math.ceil(max(needed, lengths @ counts / capacity) * (1 - 1e-9))
+        plan, sequences = _fill_sequences(lengths, counts, capacity, cover)
+        if sequences >= fewest:
+            return best
+        if sequences <= needed:
+            return plan
+        best, fewest, rounds = plan, sequences, 2 * rounds
+
+
+def _fill_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int,
+                    cover: list[tuple[np.ndarray, float]]) -> tuple[np.ndarray, int]:
+    """The plan that follows from a fractional cover, and its number of sequences."""
+    left = counts.copy()
     taken, sequence, rows = np.zeros(len(lengths), dtype=np.int64), 0, []
 
     def use(used: np.ndarray, times: int) -> None:
@@ -219,7 +242,7 @@ def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np.n
             left[k] -= used[k] * times
         sequence += times
 
-    for used, times in sorted(configurations(lengths, left.copy(), capacity), key=lambda x: -x[1]):
+    for used, times in sorted(cover, key=lambda x: -x[1]):
         some = used > 0
         times = min(int(times), int((left[some] // used[some]).min()))
         if times > 0:
@@ -236,7 +259,7 @@ def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np.n
             room -= more * int(lengths[k])
         some = used > 0
         use(used, int((left[some] // used[some]).min()))
-    return np.array(rows, dtype=np.int64).reshape(-1, 5)
+    return np.array(rows, dtype=np.int64).reshape(-1, 5), sequence
 
 
 def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = 4096) -> DataFrame:

@@ -155,6 +155,15 @@ def test_packing_plan_places_every_rank_once():
     assert set(used) == set(lengths)
 
 
+def test_packing_plan_works_on_until_it_is_tight():
+    lengths = np.array([6, 7, 8, 10, 11, 12, 13, 15, 17, 18, 20, 22, 25, 26, 28, 29])
+    counts = np.array([545, 2607, 2325, 2307, 2351, 1285, 2370, 778, 153, 1493, 1860, 1334, 1612, 2303, 7, 1550])
+    plan = sorted(map(tuple, packing.packing_plan(lengths, counts, 50).tolist()))
+    ends = [after[1] if after[0] == row[0] else counts[lengths == row[0]][0] for row, after in zip(plan, [*plan[1:], (0, 0)])]
+    sequences = max(row[2] - (row[1] - end) // row[3] for row, end in zip(plan, ends))
+    assert sequences <= 1.01 * (lengths @ counts) / 50
+
+
 def test_language_id(spark, docs, nothing):
     german = "der hund und die katze gehen nicht über den weg zum haus im wald "
     english = "the dog and the cat do not walk along the way to the house in the wood "
