@@ -57,12 +57,15 @@ def counted_records(points: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def accepted_points(points: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The accepted point table: counted deliveries, valid return numbers, one row per record."""
+    """The accepted point table: counted deliveries, valid return numbers, one row per record.
+
+    Copies are found by sorting, which takes less memory than a table of all records and can spill.
+    """
     return (counted_records(points, tiles)
             .filter(valid_return())
-            .repartition("tile_id", "record_no")  # copies are rare: looking for them before the shuffle only takes memory
-            .dropDuplicates(["tile_id", "record_no"])
-            .select(*POINT_COLUMNS))
+            .select(*POINT_COLUMNS)
+            .withColumn("_copy", F.row_number().over(Window.partitionBy("tile_id", "record_no").orderBy("record_no")))
+            .filter("_copy = 1").drop("_copy"))
 
 
 def quarantined_points(points: DataFrame, tiles: DataFrame) -> DataFrame:

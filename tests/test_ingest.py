@@ -123,3 +123,8 @@ def test_withdrawn_deliveries_leave_no_points(spark, scratch_dir):
 def test_copies_are_dropped_after_the_shuffle_only(spark, sf0001):
     plan = ingest.ingest_lidar_tiles(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(tile_id")
+
+
+def test_looking_for_copied_records_holds_no_table_of_them(spark, sf0001):
+    plan = ingest.accepted(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
