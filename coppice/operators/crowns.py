@@ -1,9 +1,9 @@
 """Crown clean-up and polygons: specks, holes, the first piece and boundary tracing.
 
-Each crown is a set of raster cells keyed by an id (a tree_id or an outline_id). All four
-steps look at one crown at a time, so they run as one Arrow-batched pandas call per crown,
-grouped by ``(survey_id, id)``: a group is one plant, bounded by a crown's size and never a
-survey. Inside a group the work is vectorised NumPy over the crown's bounding box.
+Each crown is a set of raster cells keyed by an id (a tree_id or an outline_id). Spark gathers
+the cells of every crown into one row, bounded by a crown's size and never a survey. Tasks then
+take many crowns at a time: the bounding boxes, padded by one cell, lie one after the other in
+one NumPy array, so a crown costs no call of its own.
 
 * pieces are 4-connected (cells sharing an edge);
 * a piece with fewer than ``min_size`` cells is dropped;
@@ -18,69 +18,88 @@ survey. Inside a group the work is vectorised NumPy over the crown's bounding bo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from coppice.operators.components import label_cells
 from coppice.session import spread_by
 from coppice.sources.tables import RINGS
 
 MIN_PIECE_CELLS = 8
 MAX_HOLE_CELLS = 8
+#: Cells of bounding boxes that are cleaned at once; a larger crown is cleaned alone.
+BOX_CELLS = 1 << 20
 
 STAGES = ("pieces", "holes", "first")
 
 
-def drop_small_pieces(rs: np.ndarray, cs: np.ndarray, min_size: int) -> np.ndarray:
-    """Boolean keep-mask of cells in 4-connected pieces of at least ``min_size`` cells."""
-    if len(rs) == 0:
-        return np.zeros(0, dtype=bool)
-    labels = label_cells(rs, cs, connectivity=4)
-    _, inverse, counts = np.unique(labels, return_inverse=True, return_counts=True)
-    return counts[inverse] >= min_size
-
-
-def fill_holes(rs: np.ndarray, cs: np.ndarray, max_hole: int) -> tuple[np.ndarray, np.ndarray]:
-    """Members plus the cells of enclosed holes with fewer than ``max_hole`` cells."""
-    if len(rs) == 0:
-        return rs, cs
-    rs = np.asarray(rs, dtype=np.int64)
-    cs = np.asarray(cs, dtype=np.int64)
-    r0, c0 = rs.min() - 1, cs.min() - 1
-    h, w = int(rs.max() - r0 + 2), int(cs.max() - c0 + 2)
-    member = np.zeros((h, w), dtype=bool)
-    member[rs - r0, cs - c0] = True
-    gr, gc = np.nonzero(~member)
-    labels = label_cells(gr, gc, connectivity=4)
-    open_labels = set(labels[(gr == 0) | (gr == h - 1) | (gc == 0) | (gc == w - 1)].tolist())
-    uniq, inverse, counts = np.unique(labels, return_inverse=True, return_counts=True)
-    is_open = np.array([u in open_labels for u in uniq.tolist()], dtype=bool)
-    fill = (~is_open[inverse]) & (counts[inverse] < max_hole)
-    return (np.concatenate([rs, gr[fill] + r0]), np.concatenate([cs, gc[fill] + c0]))
-
-
-def first_piece(rs: np.ndarray, cs: np.ndarray) -> np.ndarray:
-    """Boolean mask of the 4-connected piece holding the first cell in raster order."""
-    if len(rs) == 0:
-        return np.zeros(0, dtype=bool)
-    labels = label_cells(rs, cs, connectivity=4)
-    return labels == labels.min()
+def _join_regions(label: np.ndarray, cells: np.ndarray, width: np.ndarray) -> None:
+    """Give ``cells`` the smallest label of their 4-connected region; ``width`` leads to the next row.
+
+    Labels are places in ``label`` themselves, so they also jump to their own label's label.
+    """
+    near = cells - 1, cells + 1, cells - width, cells + width
+    while True:
+        before = label[cells]
+        best = before
+        for there in near:
+            best = np.minimum(best, label[there])
+        if np.array_equal(best, before):
+            return
+        label[cells] = best
+        label[cells] = label[best]
+
+
+def clean_all(starts: np.ndarray, rs: np.ndarray, cs: np.ndarray, until: str = "first",
+              min_size: int = MIN_PIECE_CELLS, max_hole: int = MAX_HOLE_CELLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Crown number, r and c of the cells left by the clean-up steps up to and including ``until``.
+
+    The cells of crown k begin at ``starts[k]``; no crown is empty.
+    """
+    rs, cs = np.asarray(rs, np.int64), np.asarray(cs, np.int64)
+    top, left = np.minimum.reduceat(rs, starts) - 1, np.minimum.reduceat(cs, starts) - 1
+    h, w = np.maximum.reduceat(rs, starts) - top + 2, np.maximum.reduceat(cs, starts) - left + 2
+    area, crowns = h * w, np.arange(len(starts))
+    # Place 0 stands for the open ground around all crowns.
+    base = np.cumsum(area) - area + 1
+    owner = np.append(0, np.repeat(crowns, area))
+    width = w[owner]
+    row, col = np.divmod(np.arange(len(owner)) - base[owner], width)
+    of = np.repeat(crowns, np.diff(np.append(starts, len(rs))))
+    at = base[of] + (rs - top[of]) * w[of] + cs - left[of]
+
+    def pieces() -> np.ndarray:
+        label = np.full(len(owner), len(owner))
+        label[at] = at
+        _join_regions(label, at, width[at])
+        return label[at]
+
+    found = pieces()
+    at = at[np.bincount(found)[found] >= min_size]
+    if until != "pieces":
+        free = (row > 0) & (row < h[owner] - 1) & (col > 0) & (col < width - 1)
+        free[0] = False
+        label = np.where(free, np.arange(len(owner)), 0)
+        free[at], label[at] = False, len(owner)
+        gaps = np.flatnonzero(free)
+        _join_regions(label, gaps, width[gaps])
+        found = label[gaps]
+        at = np.append(at, gaps[(found > 0) & (np.bincount(found, minlength=1)[found] < max_hole)])
+    if until == "first":
+        found, first = pieces(), np.full(len(starts), len(owner))
+        np.minimum.at(first, owner[at], found)
+        at = at[found == first[owner[at]]]
+    return owner[at], row[at] + top[owner[at]], col[at] + left[owner[at]]
 
 
 def clean(rs: np.ndarray, cs: np.ndarray, until: str = "first", min_size: int = MIN_PIECE_CELLS,
           max_hole: int = MAX_HOLE_CELLS) -> tuple[np.ndarray, np.ndarray]:
-    """Apply the clean-up steps in order up to and including ``until``."""
-    keep = drop_small_pieces(rs, cs, min_size)
-    rs, cs = np.asarray(rs)[keep], np.asarray(cs)[keep]
-    if until == "pieces":
-        return rs, cs
-    rs, cs = fill_holes(rs, cs, max_hole)
-    if until == "holes":
-        return rs, cs
-    keep = first_piece(rs, cs)
-    return rs[keep], cs[keep]
+    """``clean_all`` for a single crown."""
+    return clean_all(np.zeros(1, np.int64), rs, cs, until, min_size, max_hole)[1:] if len(rs) else (rs, cs)
 
 
 def trace_rings(rs: np.ndarray, cs: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -143,13 +162,18 @@ def _signed_area(ring: list[tuple[int, int]]) -> float:
     return 0.5 * sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring, ring[1:]))
 
 
-def _cells_kernel(id_col: str, until: str, min_size: int, max_hole: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rs, cs = clean(pdf["r"].to_numpy(), pdf["c"].to_numpy(), until, min_size, max_hole)
-        return pd.DataFrame({id_col: np.full(len(rs), pdf[id_col].iloc[0], dtype="int64"),
-                             "survey_id": np.full(len(rs), pdf["survey_id"].iloc[0], dtype="int64"),
-                             "r": rs.astype("int32"), "c": cs.astype("int32")})
-    return run
+def _by_crown(cells: DataFrame, id_col: str, *more: str) -> DataFrame:
+    """One row per crown with the list of its cells."""
+    return spread_by(cells.select(id_col, "survey_id", *more, "r", "c"), "survey_id", id_col).groupBy(
+        id_col, "survey_id", *more).agg(F.collect_list(F.struct("r", "c")).alias("cells"))
+
+
+def _cells_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each crown's cells start, with the end of the last, and their r and c."""
+    lists = batch.column(batch.schema.get_field_index("cells"))
+    starts = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(np.int64)
+    cells = lists.flatten()
+    return starts, cells.field("r").to_numpy(), cells.field("c").to_numpy()
 
 
 def clean_cells(cells: DataFrame, id_col: str, until: str = "first",
@@ -157,29 +181,38 @@ def clean_cells(cells: DataFrame, id_col: str, until: str = "first",
     """(id, survey_id, r, c) of each crown after the clean-up steps up to ``until``."""
     if until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}")
-    schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("survey_id", T.LongType()),
-                           T.StructField("r", T.IntegerType()), T.StructField("c", T.IntegerType())])
-    return (spread_by(cells.select(id_col, "survey_id", "r", "c"), "survey_id", id_col)
-            .groupBy("survey_id", id_col)
-            .applyInPandas(_cells_kernel(id_col, until, min_size, max_hole), schema))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            starts, rs, cs = _cells_of(batch)
+            span = lambda x: np.maximum.reduceat(x, starts[:-1]).astype(np.int64) - np.minimum.reduceat(x, starts[:-1]) + 3
+            piece = np.cumsum(span(rs) * span(cs)) // BOX_CELLS
+            edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(batch)]
+            for a, b in zip(edges, edges[1:]):
+                part = slice(starts[a], starts[b])
+                crown, r, c = clean_all(starts[a:b] - starts[a], rs[part], cs[part], until, min_size, max_hole)
+                names = [batch.column(k).take(pa.array(crown + a)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*names, pa.array(r, pa.int32()), pa.array(c, pa.int32())],
+                                                 [id_col, "survey_id", "r", "c"])
 
-def _polygon_kernel(id_col: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        x0, y0 = float(first["x_origin"]), float(first["y_origin"])
-        pw, ph = float(first["pixel_width"]), float(first["pixel_height"])
-        rings = trace_rings(pdf["r"].to_numpy(), pdf["c"].to_numpy())
-        world = [[{"x": x0 + X * pw, "y": y0 + (-Y) * ph} for X, Y in ring] for ring in rings]
-        return pd.DataFrame({id_col: [int(first[id_col])], "survey_id": [int(first["survey_id"])],
-                             "n_cells": [len(pdf)], "rings": [world]})
-    return run
+    return _by_crown(cells, id_col).mapInArrow(run, f"{id_col} long, survey_id long, r int, c int")
 
 
 def polygonise(cells: DataFrame, grids: DataFrame, id_col: str) -> DataFrame:
     """(id, survey_id, n_cells, rings): one polygon per crown, traced along cell edges."""
     schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("survey_id", T.LongType()),
                            T.StructField("n_cells", T.LongType()), T.StructField("rings", RINGS)])
-    g = grids.select("survey_id", "x_origin", "y_origin", "pixel_width", "pixel_height")
-    return (spread_by(cells.select(id_col, "survey_id", "r", "c").join(g, "survey_id"), "survey_id", id_col)
-            .groupBy("survey_id", id_col).applyInPandas(_polygon_kernel(id_col), schema))
+    grid = ["x_origin", "y_origin", "pixel_width", "pixel_height"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, rs, cs = _cells_of(batch)
+            rings = []
+            for a, b, x0, y0, pw, ph in zip(starts, starts[1:], *(batch.column(k).to_pylist() for k in range(2, 6))):
+                rings.append([[{"x": x0 + X * pw, "y": y0 + (-Y) * ph} for X, Y in ring] for ring in trace_rings(rs[a:b], cs[a:b])])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(starts)),
+                                              pa.array(rings, to_arrow_type(RINGS))], schema.names)
+
+    return _by_crown(cells.join(grids.select("survey_id", *grid), "survey_id"), id_col, *grid).mapInArrow(run, schema)

@@ -224,19 +224,23 @@ def penalty_cells(neighbours: DataFrame, grids: DataFrame, ranges: DataFrame,
     return cells.groupBy("survey_id", "r", "c").agg(F.min(p).alias("penalty"))
 
 
+def weighted_cost(boundary_weight: float, gradient_weight: float) -> Column:
+    """-smooth (missing as 0) + weight * penalty + gradient_weight * gradient."""
+    return (-F.coalesce(F.col("v_smooth"), F.lit(0.0)) + F.lit(boundary_weight) * F.col("penalty")
+            + F.lit(gradient_weight) * F.col("grad"))
+
+
 def cost_surface(smooth_grad: DataFrame, penalties: DataFrame, ranges: DataFrame,
                  strength: float = PENALTY_STRENGTH,
                  boundary_weight: float = BOUNDARY_PENALTY_WEIGHT,
                  gradient_weight: float = GRADIENT_WEIGHT) -> DataFrame:
-    """cost = -smooth (missing as 0) + weight * penalty + gradient_weight * gradient.
+    """Every grid cell's v_smooth, grad and penalty with the cost that ``weighted_cost`` gives them.
 
     Cells outside every seed window take the full penalty strength * range. ``smooth_grad``
     holds every grid cell with v_smooth and grad.
     """
-    joined = (smooth_grad.join(penalties, ["survey_id", "r", "c"], "left")
-              .join(ranges, "survey_id", "left"))
     penalty = F.coalesce(F.col("penalty"), F.lit(strength) * F.col("range"))
-    cost = (-F.coalesce(F.col("v_smooth"), F.lit(0.0)) + F.lit(boundary_weight) * penalty
-            + F.lit(gradient_weight) * F.col("grad"))
-    return joined.select("survey_id", "r", "c", "v_smooth", "grad", penalty.alias("penalty"),
-                         cost.alias("cost"))
+    return (smooth_grad.join(penalties, ["survey_id", "r", "c"], "left")
+            .join(ranges, "survey_id", "left")
+            .select("survey_id", "r", "c", "v_smooth", "grad", penalty.alias("penalty"))
+            .withColumn("cost", weighted_cost(boundary_weight, gradient_weight)))

@@ -5,6 +5,8 @@ Plants and crowns are matched by position, since plant codes are typed by hand o
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coppice.functions.allometry import CARBON_FRACTION, allometry_select
@@ -14,8 +16,8 @@ from coppice.operators.overlap import best_overlaps, overlapping_crowns
 from coppice.plans.allometry import crowns_to_carbon, outline_cells, zonal_crown_volume
 from coppice.plans.calibration import fit_through_raw
 from coppice.plans.features import crop_cells
-from coppice.plans.segmentation import (Segmentation, crown_growing_area, crowns_within_extent, fill_small_holes,
-                                        raster_segmentation)
+from coppice.plans.segmentation import (crown_growing_area, crowns_by_setting, crowns_within_extent, each_run,
+                                        fill_small_holes, raster_segmentation)
 from coppice.session import cut_lineage
 from coppice.sources import features
 from coppice.sources.rasters import cell_centre_x, cell_centre_y, read_cells, read_grids
@@ -33,11 +35,10 @@ def _digitised(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return kept, cut_lineage(outline_cells(outlines.join(kept, ["outline_id", "survey_id"], "left_semi"), read_grids(spark, folder)))
 
 
-def _agreement(outlines: DataFrame, cells: DataFrame, seg: Segmentation) -> DataFrame:
+def _agreement(outlines: DataFrame, cells: DataFrame, crowns: DataFrame, pieces: DataFrame) -> DataFrame:
     """Per survey, how many digitised and segmented crowns find each other."""
-    crowns = seg.polygons_in_extent.select("survey_id", "tree_id")
     # a traced crown covers exactly the cells it was traced around
-    grown = seg.pieces.join(crowns, ["survey_id", "tree_id"], "left_semi")
+    grown = pieces.join(crowns, ["survey_id", "tree_id"], "left_semi")
 
     def side(every: DataFrame, best: DataFrame, key: str, total: str, hits: str) -> DataFrame:
         overlap = F.coalesce("overlap", F.lit(0.0))
@@ -55,25 +56,22 @@ def _agreement(outlines: DataFrame, cells: DataFrame, seg: Segmentation) -> Data
 
 def segmentation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per survey, how well segmented crowns agree with the hand-digitised ones."""
-    return _agreement(*_digitised(spark, folder), raster_segmentation(spark, folder))
+    seg = raster_segmentation(spark, folder)
+    return _agreement(*_digitised(spark, folder), seg.polygons_in_extent.select("survey_id", "tree_id"), seg.pieces)
 
 
 def tune_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement with the digitised crowns under several flooding parameters; one setting is best."""
+    settings = [dict(zip(TRIED, values)) for values in product(*TRIED.values())]
+    runs, crowns, pieces = crowns_by_setting(raster_segmentation(spark, folder), settings)
     outlines, cells = _digitised(spark, folder)
-    base, results = raster_segmentation(spark, folder), None
-    base.treetops, base.smooth  # saved once for all settings
-    for compactness in TRIED["compactness"]:
-        for penalty in TRIED["penalty_weight"]:
-            for gradient in TRIED["gradient_weight"]:
-                seg = base.with_params(compactness=compactness, boundary_penalty_weight=penalty, gradient_weight=gradient)
-                total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                one = cut_lineage(_agreement(outlines, cells, seg).agg(
-                    *map(total, ("n_outlines", "n_crowns", "found", "right")),
-                    (F.sum(F.col("mean_overlap") * F.col("n_outlines")) / F.sum("n_outlines")).alias("mean_overlap"),
-                ).select(F.lit(compactness).alias("compactness"), F.lit(penalty).alias("penalty_weight"),
-                         F.lit(gradient).alias("gradient_weight"), "*"))
-                results = one if results is None else results.unionByName(one)
+    agreement = _agreement(each_run(outlines, runs), each_run(cells, runs), crowns, pieces).withColumnRenamed("survey_id", "run")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    tried = F.array(*[F.struct(F.lit(k).alias("setting"), *[F.lit(v).alias(c) for c, v in s.items()]) for k, s in enumerate(settings)])
+    results = cut_lineage(
+        spark.range(1).select(F.inline(tried)).join(agreement.join(runs.select("run", "setting"), "run"), "setting", "left")
+        .groupBy(*TRIED).agg(*map(total, ("n_outlines", "n_crowns", "found", "right")),
+                             (F.sum(F.col("mean_overlap") * F.col("n_outlines")) / F.sum("n_outlines")).alias("mean_overlap")))
     order = F.struct(-F.col("mean_overlap"), *TRIED)
     best = results.filter("mean_overlap is not null").agg(F.min_by(F.struct(*TRIED), order).alias("b")).first()["b"]
     is_best = F.lit(False) if best is None else F.struct(*TRIED) == F.struct(*[F.lit(v) for v in best])

@@ -17,7 +17,7 @@ checkpoint folder, which also keeps a lost executor from replaying the stage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +65,6 @@ class Segmentation:
         self.snap_within = snap_within
         self._saved: dict[str, DataFrame] = {}
 
-    def with_params(self, **changes) -> Segmentation:
-        """The same inputs under other flooding parameters; seeds and smoothed heights are shared."""
-        other = Segmentation(self.grids, self.cells, self._markers_in, self._extents_in,
-                             replace(self.p, **changes), self.snap_within)
-        changed = {"labels", "pieces", "polygons", "polygons_in_extent"}
-        other._saved = {name: df for name, df in self._saved.items() if name not in changed}
-        return other
-
     def _once(self, name: str, build) -> DataFrame:
         """Build a frame that several consumers read, and checkpoint it the first time."""
         if name not in self._saved:
@@ -199,6 +191,42 @@ class Segmentation:
                       ["survey_id", "tree_id"], "left"))
 
 
+def each_run(df: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of every survey once for each of its runs, named by the run instead of the survey."""
+    return df.join(runs.select("survey_id", "run"), "survey_id").drop("survey_id").withColumnRenamed("run", "survey_id")
+
+
+def crowns_by_setting(seg: Segmentation, settings: list[dict[str, float]]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Crowns under several flooding settings (compactness, penalty_weight, gradient_weight).
+
+    Returns the runs, one per survey and setting (survey_id, setting, run), the crowns inside the
+    extent (survey_id, tree_id) and the cells of all crowns (survey_id, r, c, tree_id); in these two,
+    a run takes the place of the survey. Settings share treetops, smoothed heights and penalties,
+    and every later step treats all runs at once.
+    """
+    n, cell = len(settings), ["survey_id", "r", "c"]
+    first = F.monotonically_increasing_id() * n
+    runs = cut_lineage(seg.grids.select("survey_id").distinct().withColumn("first", first)).select(
+        "survey_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("setting"), "first").select(
+        "survey_id", "setting", (F.col("first") + F.col("setting")).alias("run"))
+    surface = cut_lineage(seg.mask.select(*cell).join(seg.cost.select(*cell, "v_smooth", "grad", "penalty"), cell))
+
+    labels = None
+    for compactness in sorted({s["compactness"] for s in settings}):
+        costs = F.array(*[F.struct(F.lit(k).alias("setting"), S.weighted_cost(s["penalty_weight"], s["gradient_weight"]).alias("cost"))
+                          for k, s in enumerate(settings) if s["compactness"] == compactness])
+        flooded = surface.select(*cell, F.inline(costs)).join(runs, ["survey_id", "setting"]).select(
+            F.col("run").alias("survey_id"), "r", "c", "cost")
+        some = compact_watershed(flooded, each_run(seg.seeds.select(*cell, "tree_id"), runs), compactness)
+        labels = some if labels is None else labels.unionByName(some)
+    pieces = cut_lineage(K.clean_cells(labels, "tree_id", "first", seg.p.min_piece_cells, seg.p.max_hole_cells))
+    polygons = cut_lineage(K.polygonise(pieces, each_run(seg.grids, runs), "tree_id").withColumnRenamed("survey_id", "run")
+                           .join(runs.select("survey_id", "run"), "run"))
+    crowns = cut_lineage(polygons_within_union(polygons, ["run", "tree_id"], seg.extents).select(
+        F.col("run").alias("survey_id"), "tree_id"))
+    return runs, crowns, pieces
+
+
 def raster_segmentation(spark: SparkSession, folder: str, snap_within: bool = True) -> Segmentation:
     """The segmentation of all raster surveys of a folder."""
     return Segmentation(read_grids(spark, folder), read_cells(spark, folder),

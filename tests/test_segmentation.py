@@ -244,3 +244,16 @@ def test_crowns_and_sight_lines_are_spread_over_all_tasks(spark):
     connected = S.connected_pairs(pairs, low)
     assert "REPARTITION_BY_NUM" in connected._jdf.queryExecution().executedPlan().toString()
     assert connected.count() == 0
+
+
+def test_many_crowns_cleaned_at_once_equal_single_ones(spark):
+    rng, rows, want = np.random.default_rng(3), [], set()
+    for k in range(60):
+        rs, cs = np.nonzero(rng.random((11, 9)) < 0.75)
+        rs, cs = rs + 4 * (k % 3), cs + 5
+        rows += [(k, k % 2, int(r), int(c)) for r, c in zip(rs, cs)]
+        want |= {(k, k % 2, int(r), int(c)) for r, c in zip(*K.clean(rs, cs))}
+    got = K.clean_cells(spark.createDataFrame(rows, "tree_id long, survey_id long, r int, c int"), "tree_id")
+    assert {tuple(x) for x in got.collect()} == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" not in plan  # no call for every single crown
