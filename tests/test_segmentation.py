@@ -10,7 +10,7 @@ from coppice.operators import segmentation as S
 from coppice.operators.components import connected_components
 from coppice.operators.geometry import rasterise
 from coppice.operators.watershed import compact_watershed
-from coppice.plans.segmentation import Segmentation
+from coppice.plans.segmentation import Segmentation, SegmentationParams, crowns_by_setting
 
 GRID = ("survey_id long, x_origin double, y_origin double, pixel_width double, "
         "pixel_height double, n_rows int, n_cols int")
@@ -257,3 +257,21 @@ def test_many_crowns_cleaned_at_once_equal_single_ones(spark):
     assert {tuple(x) for x in got.collect()} == want
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroups" not in plan  # no call for every single crown
+
+
+def test_settings_flooded_together_equal_a_single_run(spark):
+    rng = np.random.default_rng(4)
+    grids = spark.createDataFrame([(s, 0.0, 18.0, 1.0, -1.0, 18, 18) for s in (3, 8)], GRID)
+    cells = spark.createDataFrame([(s, r, c, float(rng.uniform(0.05, 4))) for s in (3, 8) for r in range(18) for c in range(18)], CELLS)
+    markers = spark.createDataFrame([(s, k, "A", 3.5 + 5 * k, 4.5 + 2 * k) for s in (3, 8) for k in range(3)],
+                                    "survey_id long, marker_seq int, plant_code string, x double, y double")
+    ring = [(1.0, 1.0), (1.0, 17.0), (17.0, 17.0), (17.0, 1.0), (1.0, 1.0)]
+    extents = spark.createDataFrame([(7, 3, [ring])], "extent_id long, survey_id long, rings array<array<struct<x: double, y: double>>>")
+    settings = [{"compactness": 0.0001, "penalty_weight": 1.0, "gradient_weight": 0.0},
+                {"compactness": 0.5, "penalty_weight": 0.0, "gradient_weight": 0.4}]
+    runs, _, pieces = crowns_by_setting(Segmentation(grids, cells, markers, extents), settings)
+    together = pieces.withColumnRenamed("survey_id", "run").join(runs, "run").select("setting", "survey_id", "tree_id", "r", "c").collect()
+    alone = Segmentation(grids, cells, markers, extents, SegmentationParams(
+        compactness=0.5, boundary_penalty_weight=0.0, gradient_weight=0.4)).pieces.select("survey_id", "tree_id", "r", "c").collect()
+    by_setting = [{tuple(x[1:]) for x in together if x.setting == k} for k in (0, 1)]
+    assert by_setting[1] == {tuple(x) for x in alone} != by_setting[0]
