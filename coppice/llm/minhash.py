@@ -238,8 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             continue
         more = cut_lineage(links_between(placed.join(wide, "id"), threshold))
         if not more.isEmpty():
-            links = links.union(more)
-            classes = components(links)
+            classes = components(classes.toDF("a", "b").union(more))
     return members.join(classes, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")
     ).withColumn("kept", F.col(id_col) == F.col("class_id"))

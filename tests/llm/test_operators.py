@@ -334,6 +334,21 @@ def test_near_duplicates_are_the_components_of_links(spark, docs, nothing, monke
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+def test_components_of_sparse_graphs_with_a_hub(spark):
+    for seed in range(3):
+        rng = np.random.default_rng(seed)
+        edges = rng.integers(0, 3000, (1400, 2))
+        edges[:400, 0] = 2999 if seed else 0
+        label = np.arange(3000)
+        for _ in range(3000):
+            np.minimum.at(label, edges, label[edges].min(axis=1, keepdims=True))
+            if (label[edges[:, 0]] == label[edges[:, 1]]).all():
+                break
+        linked = np.unique(edges[edges[:, 0] != edges[:, 1]])
+        got = components(spark.createDataFrame(edges.tolist(), "a long, b long")).collect()
+        assert sorted(map(tuple, got)) == [(n, label[n]) for n in linked.tolist()]
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(200)] + [(500, 400), (300, 300)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(path, "a long, b long")).collect()}

@@ -1,5 +1,8 @@
 """Cutting lineage must not leave the shuffles of finished steps on the executors' disks."""
 
+import time
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from coppice.session import cut_lineage, shuffles_freed
@@ -25,3 +28,18 @@ def test_settings_return_after_an_error(spark):
     except ValueError:
         pass
     assert spark.conf.get(OPTION, None) == before
+
+
+def shuffle_files(spark) -> set[Path]:
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {f for folder in blocks.localDirsString() for f in Path(folder).rglob("shuffle_*")}
+
+
+def test_cut_lineage_deletes_the_shuffle_files_it_made(spark):
+    before = shuffle_files(spark)
+    sums = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.sum("id").alias("s"))
+    cut_lineage(sums)
+    end = time.time() + 10  # executors delete them a little later
+    while (left := shuffle_files(spark) - before) and time.time() < end:
+        time.sleep(0.1)
+    assert not left
