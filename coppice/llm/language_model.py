@@ -93,8 +93,17 @@ def _odds(totals: np.ndarray) -> np.ndarray:
     return odds.ravel()
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(rows, v, size) for v in values.T], axis=1).astype(np.float32)
+def _sum_sorted(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, which are in order, and the sums of their ``values``, one line a column."""
+    last = np.flatnonzero(np.append(rows[1:] != rows[:-1], True)[:len(rows)])
+    sums = np.cumsum(values, axis=1, dtype=np.float64).take(last, axis=1)
+    return rows[last], np.diff(sums, axis=1, prepend=0).T.astype(np.float32)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, several times faster, as every row is moved in one piece."""
+    whole = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(whole)[rows, 0] = np.ascontiguousarray(values, table.dtype).view(whole)[:, 0]
 
 
 def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -152,8 +161,8 @@ class GatedModel:
 
     def step(self, state: np.ndarray, token: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what the gradient needs of the way there."""
-        given = self.weights["inputs"][:, token]
-        given[2] += self.weights["words"][leaf]
+        given = self.weights["inputs"].take(token, axis=1)
+        given[2] += self.weights["words"].take(leaf, axis=0)
         pushed = state @ self.weights["gates"]
         gates = given[:2]
         gates += pushed[:2]
@@ -175,11 +184,12 @@ class GatedModel:
     def way(self, states: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, ...]:
         """The forks on the way to each leaf, their weights, the side to take (1 is right), and
         the probability of the right side."""
-        place = (leaf % LEAVES + LEAVES)[:, None]
-        forks = (leaf - leaf % LEAVES)[:, None] + (place >> np.arange(FORKS, 0, -1))
-        weights = self.weights["forks"][forks]
-        odds = self.odds[forks] + (weights @ states[:, :, None])[:, :, 0]
-        return forks, weights, place >> np.arange(FORKS - 1, -1, -1) & 1, 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
+        inside = leaf.astype(np.int32) & LEAVES - 1
+        place = (inside + LEAVES)[:, None]
+        forks = (leaf.astype(np.int32) - inside)[:, None] + (place >> np.arange(FORKS, 0, -1, dtype=np.int32))
+        weights = self.weights["forks"].take(forks, axis=0)
+        odds = self.odds.take(forks) + np.einsum("nfh,nh->nf", weights, states)
+        return forks, weights, place >> np.arange(FORKS - 1, -1, -1, dtype=np.int32) & 1, 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
 
     def log_probability(self, state: np.ndarray, token: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         """Of every token's class and, within it, leaf."""
@@ -188,7 +198,8 @@ class GatedModel:
         out = np.log(weights[np.arange(len(token)), token] / (weights @ self.ones))
         inner = np.flatnonzero(leaf < NO_LEAF)
         _, _, side, right = self.way(state[inner], leaf[inner])
-        out[inner] += np.log(np.maximum(np.where(side, right, 1 - right), np.float32(1e-26))).sum(axis=1)
+        chosen = np.maximum(np.where(side, right, 1 - right), np.float32(1e-26))
+        out[inner] += np.log(np.multiply.reduce(chosen, axis=1, dtype=np.float64))
         return out
 
     def train(self, stream: np.ndarray, leaves: np.ndarray, rate: float, lanes: int = 64,
@@ -215,15 +226,17 @@ class GatedModel:
             scores *= (1 / (len(wanted) * (scores @ self.ones)))[:, None]
             scores[np.arange(len(wanted)), wanted] -= np.float32(1 / len(wanted))
             following = leaf[at + 1:at + 1 + len(steps)].ravel()
-            inner = np.flatnonzero(following < NO_LEAF)
+            # By leaf, so that words below the same fork are neighbours.
+            inner = np.argsort(following.astype(np.uint16), kind="stable")[:np.count_nonzero(following < NO_LEAF)]
             forks, weights, side, right = self.way(states[inner], following[inner])
             error = ((right - side) / len(wanted)).astype(np.float32)
             slope = {"outputs": states.T @ scores, "bias": np.ones(len(scores), np.float32) @ scores,
                      "gates": np.zeros_like(w["gates"]), "inputs": np.zeros_like(w["inputs"])}
-            slope["forks"] = _sum_rows(forks.ravel(), (error[:, :, None] * states[inner][:, None]).reshape(-1, hidden),
-                                       NO_LEAF)
+            below, errors = np.ascontiguousarray(states[inner].T), np.ascontiguousarray(error.T)
+            levels = [_sum_sorted(forks[:, k], errors[k] * below) for k in range(FORKS)]
+            sparse = {"forks": [np.concatenate(x) for x in zip(*levels)]}
             from_above = scores @ w["outputs"].T
-            from_above[inner] += (error[:, None] @ weights)[:, 0]
+            from_above[inner] += np.einsum("nf,nfh->nh", error, weights)
             from_above = from_above.reshape(len(steps), lanes, hidden)
             back, given, seen = np.zeros_like(state), [], []
             for t in range(len(steps) - 1, -1, -1):
@@ -243,16 +256,26 @@ class GatedModel:
             chosen[np.concatenate(seen), np.arange(lanes * len(steps))] = 1
             given = np.concatenate(given, axis=1)
             slope["inputs"] = chosen @ given
-            slope["words"] = _sum_rows(leaf[at:at + len(steps)][::-1].ravel(), given[2], NO_LEAF + 1)
+            read = leaf[at:at + len(steps)][::-1].ravel()
+            order = np.argsort(read.astype(np.uint16), kind="stable")
+            sparse["words"] = _sum_sorted(read[order], np.ascontiguousarray(given[2].take(order, axis=0).T))
             rounds += 1
             for k, g in slope.items():
-                # Leaves and forks that the window does not touch keep their weights.
-                touched = np.flatnonzero(g.any(axis=1)) if k in ("words", "forks") else np.s_[:]
-                g, m, q = g[touched], mean[k][touched], square[k][touched]
-                mean[k][touched] = m = m + 0.1 * (g - m)
-                square[k][touched] = q = q + 0.01 * (g * g - q)
-                w[k][touched] = np.clip(w[k][touched] - rate * (m / (1 - 0.9 ** rounds)) / (
-                    np.sqrt(q / (1 - 0.99 ** rounds)) + 1e-6), -4, 4)
+                mean[k], square[k], w[k] = self.updated(w[k], mean[k], square[k], g, rate, rounds)
+            # Leaves and forks that the window does not touch keep their weights.
+            for k, (touched, g) in sparse.items():
+                tables = w[k], mean[k], square[k]
+                m, q, new = self.updated(*(x.take(touched, axis=0) for x in tables), g, rate, rounds)
+                for table, values in zip(tables, (new, m, q)):
+                    _put_rows(table, touched, values)
+
+    @staticmethod
+    def updated(weights: np.ndarray, m: np.ndarray, q: np.ndarray, g: np.ndarray, rate: float,
+                rounds: int) -> tuple[np.ndarray, ...]:
+        """The running mean and mean square of the gradient, and the weights after one step."""
+        m = m + 0.1 * (g - m)
+        q = q + 0.01 * (g * g - q)
+        return m, q, np.clip(weights - rate * (m / (1 - 0.9 ** rounds)) / (np.sqrt(q / (1 - 0.99 ** rounds)) + 1e-6), -4, 4)
 
     def score(self, stream: np.ndarray, leaves: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural-log probability of every whole document of the stream, side by side."""
