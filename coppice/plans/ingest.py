las_files_to_points: read small LAS files together, find tile numbers once a file

Symptom: Reading LAS files into the point table took 1039 CPU seconds per GB of input, most of it in the stage that reads the files.
Evidence: On 5.8 million records in 403 files, searching every record's path for its tile number took about 37 of 45 CPU seconds of a plain read. Each small file also had a task and an output file of its own.
Fix: The reader finds the number once per file and returns only the columns asked for. Small files share a task, up to the size that a part of a large file already has; the number of tasks grows with the bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2296 -> 700 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 11786 -> 3189 s, shuffle 12.99 -> 12.99 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2470 -> 856 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.00 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -12,6 +12,9 @@ from coppice.sources.las import register
 from coppice.sources.survey_store import save_surveys
 from coppice.sources.tables import read_table
 
+LAS_COLUMNS = ("folder_number string, point_id long, x double, y double, z double, intensity int, return_number int, "
+               "number_of_returns int, classification int, gps_time double")
+
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "lidar_points"), read_table(spark, folder, "scan_tiles")
@@ -51,9 +54,10 @@ def las_quarantine(spark: SparkSession, path: str, tiles: DataFrame) -> DataFram
 
 def _las_records(spark: SparkSession, path: str, tiles: DataFrame) -> DataFrame:
     register(spark)
-    records = spark.read.format("las").option("compressed", "skip").load(path)
+    records = (spark.read.format("las").option("compressed", "skip").option("minSplits", 3 * spark.sparkContext.defaultParallelism)
+               .schema(LAS_COLUMNS).load(path))
     counted = lidar.counted_tiles(tiles).withColumnRenamed("tile_survey_id", "survey_id")
-    return (records.withColumn("tile_id", F.regexp_extract("path", r"([0-9]+)/[^/]*$", 1).cast("long"))
+    return (records.withColumn("tile_id", F.col("folder_number").cast("long"))
             .join(counted, "tile_id")
             .select("survey_id", "tile_id", F.col("point_id").cast("int").alias("record_no"),
                     *[F.round(c, 3).alias(c) for c in ("x", "y", "z")], *lidar.POINT_COLUMNS[6:]))

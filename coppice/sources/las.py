@@ -1,9 +1,13 @@
 """LAS point files as a Spark data source, split by byte ranges.
 
 ``spark.read.format("las").load(path)`` reads every ``.las`` file under ``path``, which must lie on
-a file system that all executors reach. The driver only lists names and sizes. Each input
-partition reads a file's header and decodes the records that begin in its range of bytes with
-NumPy, so a large file is decoded by many tasks at once.
+a file system that all executors reach. The driver only lists names and sizes. A large file is cut
+into ranges of bytes, so that many tasks decode it at once; small files share a task, since starting
+one takes longer than decoding a few thousand records. For every range a task reads the file's header
+and decodes the records that begin there with NumPy.
+
+``.schema(...)`` with some of the columns leaves out the others, of which paths are by far the largest.
+The option ``minSplits`` names the tasks to use if the files are large enough for them.
 
 Header fields used (ASPRS LAS 1.0-1.4, little-endian): offset to point data (byte 96, u32),
 point format (104, u8), record length (105, u16), record count (107, u32; for LAS 1.4 the
@@ -21,7 +25,9 @@ passed over with the option ``compressed`` set to ``skip``.
 from __future__ import annotations
 
 import os
+import re
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +37,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from coppice.sources.files import list_files, read_range
 
 SCHEMA = ("file_name string, point_id long, x double, y double, z double, intensity int, "
-          "return_number int, number_of_returns int, classification int, gps_time double, path string")
+          "return_number int, number_of_returns int, classification int, gps_time double, path string, folder_number string")
 BYTES_PER_SPLIT = 64 << 20
+#: Below this size a split is not made smaller for the sake of more tasks.
+LEAST_BYTES_PER_SPLIT = 4 << 20
 RECORDS_PER_BATCH = 250_000
 _GPS_AT = {1: 20, 3: 20, 4: 20, 5: 20} | dict.fromkeys(range(6, 11), 22)
 
@@ -85,49 +93,75 @@ def decode(raw: np.ndarray, header: LasHeader) -> dict[str, np.ndarray]:
     return out
 
 
-class LasSplit(InputPartition):
+@dataclass(frozen=True)
+class LasRange:
     """The records of a file that begin at the bytes from ``start`` to ``stop``."""
+    path: str
+    start: int
+    stop: int
+    size: int
 
-    def __init__(self, path: str, start: int, stop: int, size: int):
-        super().__init__((path, start, stop, size))
-        self.path, self.start, self.stop, self.size = path, start, stop, size
+
+class LasSplit(InputPartition):
+    """What one task reads."""
+
+    def __init__(self, ranges: list[LasRange]):
+        super().__init__(ranges)
+        self.ranges = ranges
+
+
+def splits(files: list[tuple[str, int]], most: int) -> list[LasSplit]:
+    """Ranges of the ``files`` (path, size) in their order, up to ``most`` bytes a split."""
+    out, room = [], 0
+    for path, size in files:
+        for start in range(0, size, most):
+            part = LasRange(path, start, min(size, start + most), size)
+            if part.stop - start > room:
+                out.append([])
+                room = most
+            out[-1].append(part)
+            room -= part.stop - start
+    return [LasSplit(ranges) for ranges in out]
 
 
 class LasReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, columns: list[str]):
         self.path = options.get("path")
         self.per_split = int(options.get("bytesPerSplit", BYTES_PER_SPLIT))
+        self.min_splits = int(options.get("minSplits", 1))
         self.skip_compressed = options.get("compressed", "fail") == "skip"
+        self.columns = columns
+
+    def partitions(self) -> list[LasSplit]:
+        files = list_files(self.path, (".las", ".laz"))
+        share = sum(size for _, size in files) // self.min_splits
+        return splits(files, min(self.per_split, max(share, LEAST_BYTES_PER_SPLIT)))
 
-    def partitions(self):
-        return [LasSplit(path, start, min(size, start + self.per_split), size)
-                for path, size in list_files(self.path, (".las", ".laz"))
-                for start in range(0, size, self.per_split)]
+    def read(self, partition: LasSplit) -> Iterator[pa.RecordBatch]:
+        for part in partition.ranges:
+            yield from self._records(part)
 
-    def read(self, partition: LasSplit):
+    def _records(self, part: LasRange) -> Iterator[pa.RecordBatch]:
         try:
-            header = read_header(partition.path)
+            header = read_header(part.path)
         except CompressedFile:
             if self.skip_compressed:
                 return
             raise
         length = header.record_length
-        held = min(header.count, max(0, partition.size - header.data_offset) // length)
+        held = min(header.count, max(0, part.size - header.data_offset) // length)
         first, last = (min(held, max(0, -(-(at - header.data_offset) // length)))
-                       for at in (partition.start, partition.stop))
+                       for at in (part.start, part.stop))
+        number = re.search(r"([0-9]+)/[^/]*$", part.path)
+        texts = {"file_name": os.path.basename(part.path), "path": part.path, "folder_number": number[1] if number else ""}
         for start in range(first, last, RECORDS_PER_BATCH):
             n = min(last - start, RECORDS_PER_BATCH)
-            buf = read_range(partition.path, header.data_offset + start * length, n * length)
+            buf = read_range(part.path, header.data_offset + start * length, n * length)
             cols = decode(np.frombuffer(buf, dtype=np.uint8).reshape(n, length), header)
-            gps = pa.array(cols["gps_time"]) if "gps_time" in cols else pa.nulls(n, pa.float64())
+            cols["point_id"] = np.arange(start, start + n, dtype="int64")
+            cols.setdefault("gps_time", pa.nulls(n, pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([os.path.basename(partition.path)] * n, pa.string()),
-                 pa.array(np.arange(start, start + n, dtype="int64")),
-                 *(pa.array(cols[c]) for c in ("x", "y", "z", "intensity", "return_number",
-                                               "number_of_returns", "classification")),
-                 gps, pa.array([partition.path] * n, pa.string())],
-                names=["file_name", "point_id", "x", "y", "z", "intensity", "return_number",
-                       "number_of_returns", "classification", "gps_time", "path"])
+                [pa.repeat(texts[c], n) if c in texts else pa.array(cols[c]) for c in self.columns], names=self.columns)
 
 
 class LasDataSource(DataSource):
@@ -141,7 +175,7 @@ class LasDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> LasReader:
-        return LasReader(self.options)
+        return LasReader(self.options, schema.names)
 
 
 def register(spark) -> None:

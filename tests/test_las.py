@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from coppice.plans.ingest import las_quarantine, points_from_las
-from coppice.sources.las import read_header, register
+from coppice.sources.las import read_header, register, splits
 from coppice.sources.tables import SCHEMAS
 
 
@@ -66,6 +66,34 @@ def test_round_trip_in_several_splits(spark, scratch_dir, fmt):
     assert got.classification.tolist() == cls.tolist()
 
 
+def test_small_files_share_tasks_and_unread_columns_stay_out(spark, scratch_dir):
+    """Deliveries made up for the test: thirty small files, one of them without points."""
+    for tile in range(30):
+        os.makedirs(f"{scratch_dir}/{tile}")
+        n = 0 if tile == 7 else 40
+        _write_las(f"{scratch_dir}/{tile}/a.las", 1, np.tile([500001.25, 4000002.5, 3.125], (n, 1)), np.full(n, tile),
+                   np.ones(n, int), np.ones(n, int), np.full(n, 2))
+    register(spark)
+    files = spark.read.format("las").option("bytesPerSplit", 5 * (227 + 28 * 40)).schema("folder_number string, intensity int, point_id long")
+    got = files.load(scratch_dir)
+    assert got.rdd.getNumPartitions() == 6
+    assert sorted(got.collect()) == sorted((str(t), t, k) for t in range(30) if t != 7 for k in range(40))
+
+
+def test_splits_cover_every_byte_once():
+    files = [("a", 10), ("b", 0), ("c", 25), ("d", 3), ("e", 2), ("f", 10)]
+    got = [[(r.path, r.start, r.stop) for r in s.ranges] for s in splits(files, 10)]
+    assert got == [[("a", 0, 10)], [("c", 0, 10)], [("c", 10, 20)], [("c", 20, 25), ("d", 0, 3), ("e", 0, 2)], [("f", 0, 10)]]
+
+
+def test_tile_numbers_are_not_searched_for_in_every_record(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/5")
+    _write_las(f"{scratch_dir}/5/a.las", 1, np.zeros((1, 3)) + [500000, 4000000, 0], [0], [1], [1], [2])
+    tiles = spark.createDataFrame([(5, 7, "a.las", dt.datetime(2024, 5, 1), 1, "1.2", 1, False)], SCHEMAS["scan_tiles"])
+    plan = points_from_las(spark, scratch_dir, tiles)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan and "path#" not in plan
+
+
 def test_compressed_files_are_rejected(scratch_dir):
     _write_las(f"{scratch_dir}/b.laz", 1, np.zeros((1, 3)) + [500000, 4000000, 0], [0], [1], [1], [2])
     with pytest.raises(ValueError, match="compressed"):
