withdraw_deliveries: shuffle and sort points once for both copies and the store

Symptom: Storing points and withdrawing deliveries shuffled 744 MB for 0.10 GB of input and took 622 CPU seconds per GB.
Evidence: Each stored table shuffled all points twice, once to find copies and once to write them by survey, and sorted them three times: before and after the first shuffle and before writing.
Fix: Accepted points are dealt by tile before copies are looked for, in an order the store can write as it is. Tiles of many million records are dealt in parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1311 -> 1089 s, shuffle 7.62 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.44 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 6043 -> 4998 s, shuffle 47.24 -> 21.33 GB, spill 0.00 -> 0.00 GB, read 34.06 -> 33.41 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 539 -> 302 MB; with hot keys, at 1 GB of input CPU 1258 -> 1122 s, shuffle 7.62 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.44 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -69,7 +69,7 @@ def run_ingest(spark: SparkSession, folder: str, out: str, quarantine_out: str)
     Every survey of the manifest is replaced as a whole, also if none of its points count now.
     """
     pts, tiles = _inputs(spark, folder)
-    save_surveys(lidar.accepted_points(pts, tiles), tiles, out, "tile_id")
+    save_surveys(lidar.accepted_points(pts, tiles), tiles, out, None)  # dealt by tile already
     save_surveys(lidar.quarantined_points(pts, tiles), tiles, quarantine_out, "tile_id")
 
 
@@ -82,7 +82,7 @@ def withdraw(points: DataFrame, tiles: DataFrame, withdrawn: DataFrame, out: str
     """
     affected = tiles.join(withdrawn, "tile_id", "left_semi").select("survey_id").distinct()
     left = tiles.join(withdrawn, "tile_id", "left_anti").join(affected, "survey_id", "left_semi")
-    save_surveys(lidar.accepted_points(points, left), affected, out, "tile_id")
+    save_surveys(lidar.accepted_points(points, left), affected, out, None)
 
 
 def tile_manifest_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ between 1 and the number of returns are quarantined.
 Scale notes: the manifest has one row per delivery, so its windows are over the handful of
 deliveries of one tile. The point table is touched by one semi-join on ``tile_id`` (Catalyst
 broadcasts the counted-tile list only when its measured size is under the broadcast
-threshold) and one de-duplication on ``(tile_id, record_no)``, whose hash partitioning spreads
-even the largest survey across tasks because tiles are bounded 50 m squares.
+threshold) and one de-duplication on ``(tile_id, record_no)``. The one shuffle for it deals the
+records by tile, so that a store can write them as they lie; a tile of many million records is
+dealt in parts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 POINT_COLUMNS = ["survey_id", "tile_id", "record_no", "x", "y", "z", "intensity",
                  "return_number", "number_of_returns", "classification", "gps_time"]
+#: Neighbouring records of a tile that stay in one task.
+RECORDS_TOGETHER = 1_000_000
 
 
 def trimmed(col: Column | str) -> Column:
@@ -60,12 +63,16 @@ def accepted_points(points: DataFrame, tiles: DataFrame) -> DataFrame:
     """The accepted point table: counted deliveries, valid return numbers, one row per record.
 
     Copies are found by sorting, which takes less memory than a table of all records and can spill.
+    All copies of a record name the same survey, so sorting by survey first costs nothing and
+    spares a store that is parted by survey from sorting again.
     """
+    record = Window.partitionBy("survey_id", "tile_id", "_part", "record_no").orderBy("record_no")
     return (counted_records(points, tiles)
             .filter(valid_return())
-            .select(*POINT_COLUMNS)
-            .withColumn("_copy", F.row_number().over(Window.partitionBy("tile_id", "record_no").orderBy("record_no")))
-            .filter("_copy = 1").drop("_copy"))
+            .select(*POINT_COLUMNS, F.floor(F.col("record_no") / RECORDS_TOGETHER).alias("_part"))
+            .repartition("tile_id", "_part")
+            .withColumn("_copy", F.row_number().over(record))
+            .filter("_copy = 1").drop("_copy", "_part"))
 
 
 def quarantined_points(points: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 FORMATS = {"parquet": {}, "csv": {"header": True}}
 
 
-def save_surveys(rows: DataFrame, surveys: DataFrame, path: str, spread: str, fmt: str = "parquet") -> None:
+def save_surveys(rows: DataFrame, surveys: DataFrame, path: str, spread: str | None, fmt: str = "parquet") -> None:
     """Replace the ``surveys`` (survey_id) in the store at ``path`` by their ``rows``.
 
     A survey without rows is empty afterwards. ``spread`` names a column that parts a survey's
-    rows between tasks, so that a very large survey is not written by one. Runs are ordered by
-    this machine's clock.
+    rows between tasks, so that a very large survey is not written by one; with None, rows are
+    written from the tasks they lie in. Runs are ordered by this machine's clock.
     """
     run = f"run-{uuid4().hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    (rows.repartition("survey_id", spread).write.format(fmt).options(**FORMATS[fmt])
-     .partitionBy("survey_id").save(f"{path}/rows/run={run}"))
+    dealt = rows.repartition("survey_id", spread) if spread else rows
+    dealt.write.format(fmt).options(**FORMATS[fmt]).partitionBy("survey_id").save(f"{path}/rows/run={run}")
     (surveys.select("survey_id").distinct()
      .select("survey_id", F.lit(run).alias("run"), F.lit(time.time_ns()).alias("written"), F.lit(columns).alias("columns"))
      .coalesce(1).write.mode("append").parquet(f"{path}/runs"))

@@ -128,3 +128,25 @@ def test_copies_are_dropped_after_the_shuffle_only(spark, sf0001):
 def test_looking_for_copied_records_holds_no_table_of_them(spark, sf0001):
     plan = ingest.accepted(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_points_are_sorted_and_dealt_once_for_copies_and_store(spark, sf0001):
+    points = ingest.accepted(spark, sf0001)
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    rows = plan[:plan.index("Exchange hashpartitioning(tile_id")]
+    assert "Sort [survey_id" in rows and rows.count("Exchange") == 0
+    assert "Sort [" not in plan[len(rows):plan.index("Join")]  # not before the shuffle as well
+    tasks = points.withColumn("task", F.spark_partition_id()).groupBy("tile_id").agg(F.countDistinct("task").alias("n"))
+    assert {r.n for r in tasks.collect()} == {1}
+
+
+def test_copies_are_found_in_a_tile_dealt_in_parts(spark, monkeypatch):
+    # made-up deliveries: every record of tile 1 comes three times, tile 2 has a record without a number of returns
+    monkeypatch.setattr(lidar, "RECORDS_TOGETHER", 10)
+    tiles = spark.createDataFrame([(t, 1, f"{t}.las", dt.datetime(2024, 5, 1), 9, "1.2", 1, False) for t in (1, 2)], SCHEMAS["scan_tiles"])
+    rows = [(1, 1, k % 100, 1.0, 2.0, 3.0, 9, 1, 1, 2, 0, 0.5) for k in range(300)] + [
+        (1, 2, 0, None, 2.0, 3.0, 9, 1, 1, 2, 0, None), (1, 2, 1, 1.0, 2.0, 3.0, 9, 1, None, 2, 0, 0.5)]
+    got = lidar.accepted_points(spark.createDataFrame(rows, SCHEMAS["lidar_points"]), tiles)
+    assert got.columns == lidar.POINT_COLUMNS
+    assert keys(got) == [(1, 1, k) for k in range(100)] + [(1, 2, 0)]
+    assert lidar.accepted_points(spark.createDataFrame([], SCHEMAS["lidar_points"]), tiles).count() == 0
