canopy_height_model: save accepted points once for the grid and both surfaces

Symptom: Canopy heights shuffled over 815 MB for 0.10 GB of input, and the run was stopped for taking more than 0.716 GB of disk.
Evidence: The grid, the terrain and the surface each scanned the delivered points, shuffled them and looked for copied records; these three shuffles wrote 347 of 787 MB.
Fix: The accepted points are saved as a table of six columns, from which the grid and both surfaces read what they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1460 s, shuffle 8.35 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.31 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 7408 -> 7006 s, shuffle 51.57 -> 34.54 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 14.38 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 404 -> 369 MB; with hot keys, at 1 GB of input CPU 1544 -> 1375 s, shuffle 8.35 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.31 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +85,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.select("*").checkpoint(eager=True)
 
 
+def save_table(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the checkpoint folder, for large results with several readers.
+
+    Unlike after :func:`cut_lineage`, each reader takes only the columns and rows it needs.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/table-{uuid4().hex}"
+    with shuffles_freed(spark):
+        df.select("*").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt by ``keys`` over all shuffle partitions, for groups that take long for their size.
 

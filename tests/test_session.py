@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from coppice.session import cut_lineage, shuffles_freed
+from coppice.session import cut_lineage, save_table, shuffles_freed
 
 OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,3 +43,11 @@ def test_cut_lineage_deletes_the_shuffle_files_it_made(spark):
     while (left := shuffle_files(spark) - before) and time.time() < end:
         time.sleep(0.1)
     assert not left
+
+
+def test_saved_tables_keep_nulls_copies_and_columns(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (None, float("nan")), (2, -0.0)], "a long, b double")
+    saved = save_table(df)
+    assert saved.schema == df.schema
+    assert sorted(map(str, saved.collect())) == sorted(map(str, df.collect()))
+    assert save_table(df.limit(0)).collect() == []
